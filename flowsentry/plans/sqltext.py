@@ -40,7 +40,8 @@ def valid_rows(table: str) -> str:
 def numeric_value(name: str) -> str:
     """A numeric field as DOUBLE with NaN read as missing."""
     if name in S.RATE_FIELDS:
-        return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END"
+        # Text comparison: isnan() inside a projection is unreliable over Parquet views in DuckDB.
+        return f"CASE WHEN lower(CAST({name} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {name} END"
     return f"CAST({name} AS DOUBLE)"
 
 
