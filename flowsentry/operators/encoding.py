@@ -73,6 +73,12 @@ def fit_vocabulary(df: DataFrame, columns: list[str]) -> Vocabulary:
     return Vocabulary.from_rows(rows, columns)
 
 
+def _indicator(value: Column):
+    def f(x: Column) -> Column:
+        return F.when(x.eqNullSafe(value), F.lit(1.0)).otherwise(F.lit(0.0))
+    return f
+
+
 def one_hot_array(vocab: Vocabulary) -> Column:
     """Array of 0.0/1.0, one element per category in position order."""
     parts = []
@@ -82,8 +88,7 @@ def one_hot_array(vocab: Vocabulary) -> Column:
             continue
         lits = F.array(*[F.lit(v).cast("string") for v in cats])
         value = F.col(c).cast("string")
-        parts.append(F.transform(lits, lambda x, value=value: F.when(x.eqNullSafe(value), F.lit(1.0))
-                                 .otherwise(F.lit(0.0))))
+        parts.append(F.transform(lits, _indicator(value)))
     if not parts:
         return F.array().cast("array<double>")
     return F.concat(*parts) if len(parts) > 1 else parts[0]
