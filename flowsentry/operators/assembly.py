@@ -42,25 +42,31 @@ class FeatureEncoder:
         return ([f"z_{f}" for f in self.numeric] + [f"mm_{f}" for f in self.numeric]
                 + self.vocab.feature_names())
 
-    def _filled(self, df: DataFrame, fill: bool) -> DataFrame:
+    def values(self, df: DataFrame, fill: bool = False) -> list[Column]:
+        """Numeric inputs as DOUBLE, NaN read as missing, optionally filled with the median."""
+        vals = SC.numeric_values(df, self.numeric)
         if not fill:
-            return df
-        others = [F.col(f"`{c}`") for c in df.columns if c not in self.numeric]
-        return df.select(*others, *SC.fill_missing(df, self.numeric, self.medians))
+            return vals
+        return [F.coalesce(v, F.lit(self.medians[f])) if self.medians.get(f) is not None else v
+                for f, v in zip(self.numeric, vals)]
 
-    def features(self, df: DataFrame, minmax: SC.NumericStats | None = None,
-                 fill: bool = False) -> tuple[DataFrame, Column]:
-        """The (possibly median-filled) frame and the feature array column over it.
+    def array(self, df: DataFrame, minmax: SC.NumericStats | None = None, fill: bool = False) -> Column:
+        """The feature array: z block, min-max block, then one-hot block.
 
         ``minmax`` replaces the training range for the min-max block (used to
-        scale a test set by its own range).
+        scale a test set by its own range); ``fill`` replaces missing numeric
+        inputs by the training median first.
         """
-        base = self._filled(df, fill)
+        vals = self.values(df, fill)
         mm = self.stats if minmax is None else minmax
-        z = SC.zscore_columns(base, self.stats)
-        m = SC.minmax_columns(base, self.numeric, mm.min, mm.max)
-        arr = F.concat(F.array(*z), F.array(*m), ENC.one_hot_array(self.vocab))
-        return base, arr
+        z = SC.zscore_columns(df, self.stats, values=vals)
+        m = SC.minmax_columns(df, self.numeric, mm.min, mm.max, values=vals)
+        return F.concat(F.array(*z), F.array(*m), ENC.one_hot_array(self.vocab))
+
+    def features(self, df: DataFrame, minmax: SC.NumericStats | None = None,
+                 fill: bool = False) -> tuple[DataFrame, Column]:
+        """``df`` and its feature array column (see ``array``)."""
+        return df, self.array(df, minmax, fill)
 
     # Persistence: small tables written next to the model, read back with Spark.
     def save(self, spark: SparkSession, path: str) -> None:

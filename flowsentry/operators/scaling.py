@@ -77,9 +77,11 @@ def fit_numeric_stats(df: DataFrame, features: list[str]) -> NumericStats:
     return NumericStats.from_rows(rows)
 
 
-def zscore_columns(df: DataFrame, stats: NumericStats, prefix: str = "z_") -> list[Column]:
+def zscore_columns(df: DataFrame, stats: NumericStats, prefix: str = "z_",
+                   values: list[Column] | None = None) -> list[Column]:
+    values = numeric_values(df, stats.features) if values is None else values
     out = []
-    for f, v, mean, sd in zip(stats.features, numeric_values(df, stats.features), stats.mean, stats.sd):
+    for f, v, mean, sd in zip(stats.features, values, stats.mean, stats.sd):
         if mean is None:
             out.append(F.lit(None).cast("double").alias(prefix + f))
             continue
@@ -89,9 +91,10 @@ def zscore_columns(df: DataFrame, stats: NumericStats, prefix: str = "z_") -> li
 
 
 def minmax_columns(df: DataFrame, features: list[str], mins: list, maxs: list,
-                   prefix: str = "mm_") -> list[Column]:
+                   prefix: str = "mm_", values: list[Column] | None = None) -> list[Column]:
+    values = numeric_values(df, features) if values is None else values
     out = []
-    for f, v, lo, hi in zip(features, numeric_values(df, features), mins, maxs):
+    for f, v, lo, hi in zip(features, values, mins, maxs):
         if lo is None or hi is None:
             out.append(F.lit(None).cast("double").alias(prefix + f))
         elif lo == hi:
