@@ -41,22 +41,28 @@ def _rate_ok(raw: Column) -> Column:
     return (raw == "") | (raw == "NaN") | raw.rlike(RATE_PATTERN)
 
 
+def _positions(names: list[str]) -> list[int]:
+    return [i for i, f in enumerate(S.RECORD_FIELDS) if f in names]
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_text`` (line without one trailing CR), ``_fields`` and ``reason``.
 
     reason is NULL for a well-formed line, 'blank' for a blank one, else the
-    first broken rule.
+    first broken rule.  The line is split once; the integer and rate checks
+    are one higher-order ``exists`` each over the fields of that kind, which
+    keeps the generated code small whatever the number of fields.
     """
     text = F.regexp_replace(F.col(line_col), r"\r\z", "")
-    df = lines.withColumn("_text", text).withColumn("_fields", F.split(F.col("_text"), ",", -1))
-    int_bad = F.lit(False)
-    rate_bad = F.lit(False)
-    for i, name in enumerate(S.RECORD_FIELDS):
-        raw = _field(i)
-        if name in S.INTEGER_FIELDS:
-            int_bad = int_bad | ~F.coalesce(_int_ok(raw), F.lit(False))
-        elif name in S.RATE_FIELDS:
-            rate_bad = rate_bad | ~F.coalesce(_rate_ok(raw), F.lit(False))
+    # The split is produced by a generator so that the optimizer cannot copy it
+    # into every field expression (or into a pushed-down filter): each line is
+    # split exactly once.
+    df = lines.withColumn("_text", text) \
+        .select("*", F.explode(F.array(F.split(F.col("_text"), ",", -1))).alias("_fields"))
+    ints = F.array(*[_field(i) for i in _positions(S.INTEGER_FIELDS)])
+    rates = F.array(*[_field(i) for i in _positions(S.RATE_FIELDS)])
+    int_bad = F.exists(ints, lambda x: ~F.coalesce(_int_ok(x), F.lit(False)))
+    rate_bad = F.exists(rates, lambda x: ~F.coalesce(_rate_ok(x), F.lit(False)))
     reason = (F.when(F.col("_text") == "", F.lit("blank"))
               .when(F.size("_fields") != len(S.RECORD_FIELDS), F.lit("field_count"))
               .when(int_bad, F.lit("bad_integer"))
