@@ -48,27 +48,28 @@ def numeric_values(df: DataFrame, features: list[str]) -> list[Column]:
     return [R.present(df, f).cast("double") for f in features]
 
 
+def _long_values(df: DataFrame, features: list[str]) -> DataFrame:
+    """(position, value) rows: each row's features unpivoted, NaN read as missing."""
+    vals = numeric_values(df, features)
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), v.alias("value")) for i, v in enumerate(vals)])))
+
+
 def stats_table(df: DataFrame, features: list[str]) -> DataFrame:
     """Long table (feature, position, n, mean, sd, min, max) from one pass over ``df``.
 
-    A single global aggregation computes every statistic of every feature;
-    its one-row result is unpivoted inside Spark.
+    The features are unpivoted and aggregated by position straight away, so
+    every task sends one partial row per feature to the final aggregation
+    and the generated code stays small however many features there are.
     """
-    vals = numeric_values(df, features)
-    aggs = []
-    for i, v in enumerate(vals):
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.stddev_pop(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, f in enumerate(features):
-        lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
-        # A constant feature has sd exactly 0, whatever rounding the moment updates left.
-        sd = F.when(lo == hi, F.lit(0.0)).otherwise(F.col(f"s{i}"))
-        entries.append(F.struct(F.lit(f).alias("feature"), F.lit(i + 1).alias("position"),
-                                F.col(f"n{i}").alias("n"), F.col(f"a{i}").alias("mean"), sd.alias("sd"),
-                                lo.alias("min"), hi.alias("max")))
-    return wide.select(F.inline(F.array(*entries)))
+    per = _long_values(df, features).groupBy("position").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("_sd"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    names = F.array(*[F.lit(f) for f in features])
+    # A constant feature has sd exactly 0, whatever rounding the moment updates left.
+    sd = F.when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(F.col("_sd"))
+    return per.select(F.element_at(names, F.col("position")).alias("feature"), F.col("position").cast("int"),
+                      "n", "mean", sd.alias("sd"), "min", "max")
 
 
 def fit_numeric_stats(df: DataFrame, features: list[str]) -> NumericStats:
@@ -117,10 +118,7 @@ def exact_medians(df: DataFrame, features: list[str]) -> DataFrame:
     (map-side combined), and the percentile is taken over that histogram
     with value frequencies, so repeated values cost nothing.
     """
-    vals = numeric_values(df, features)
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), v.alias("value")) for i, v in enumerate(vals)])))
-    hist = long.groupBy("position", "value").agg(F.count(F.lit(1)).alias("freq"))
+    hist = _long_values(df, features).groupBy("position", "value").agg(F.count(F.lit(1)).alias("freq"))
     per = hist.groupBy("position").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("freq")).otherwise(0)).cast("long").alias("missing"),
         F.percentile(F.col("value"), 0.5, F.col("freq")).alias("median"))
@@ -129,16 +127,16 @@ def exact_medians(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def approx_medians(df: DataFrame, features: list[str], accuracy: int = 10000) -> DataFrame:
-    """Per feature: exact missing count and an approximate median (rank error <= n / accuracy)."""
-    vals = numeric_values(df, features)
-    aggs = []
-    for i, v in enumerate(vals):
-        aggs += [F.count_if(v.isNull()).alias(f"m{i}"), F.percentile_approx(v, 0.5, accuracy).alias(f"q{i}")]
-    wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.lit(i + 1).alias("position"),
-                 F.col(f"m{i}").alias("missing"), F.col(f"q{i}").cast("double").alias("median"))
-        for i, f in enumerate(features)])))
+    """Per feature: exact missing count and an approximate median (rank error <= n / accuracy).
+
+    The quantile sketch is merged per feature, so its memory is bounded by
+    the accuracy, not by the number of rows or distinct values.
+    """
+    per = _long_values(df, features).groupBy("position").agg(
+        F.count_if(F.col("value").isNull()).alias("missing"),
+        F.percentile_approx("value", 0.5, accuracy).cast("double").alias("median"))
+    names = F.array(*[F.lit(f) for f in features])
+    return per.select(F.element_at(names, F.col("position")).alias("feature"), "position", "missing", "median")
 
 
 def fill_missing(df: DataFrame, features: list[str], medians: dict[str, float | None]) -> list[Column]:
