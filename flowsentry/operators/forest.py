@@ -20,6 +20,7 @@ count; each row is then voted on by the trees that did not draw it.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -45,6 +46,7 @@ class ForestParams:
     seed: int = S.DEFAULT_SEED
     bootstrap: bool = True
     subsampling_rate: float = 1.0
+    concurrent_fits: int = 4
     extra: dict = field(default_factory=dict)
 
     def estimator(self, **over) -> RandomForestClassifier:
@@ -59,6 +61,18 @@ class ForestParams:
         return RandomForestClassifier(**p)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a training table that has fewer partitions than the cluster has cores.
+
+    Forest fitting makes one pass over the data per tree level, so a table
+    read from a few large files would otherwise keep most cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def training_weights(df: DataFrame, family_col: str = "family") -> DataFrame:
     """Add ``_weight`` = cost weight x balanced class weight over ``df``'s own rows."""
     return FAM.effective_sample_weights(df, family_col).withColumnRenamed("sample_weight", "_weight") \
@@ -128,7 +142,7 @@ def fit_detector(fit_rows: DataFrame, train_rows: DataFrame, params: ForestParam
     weighted = training_weights(train_rows)
     base, arr = encoder.features(weighted, fill=True)
     data = base.select(array_to_vector(arr).alias("_vec"), _label(classes).alias("_label"), "_weight")
-    forest = params.estimator().fit(data)
+    forest = params.estimator().fit(spread(data))
     return DetectorModel(encoder, classes, forest)
 
 
@@ -172,12 +186,18 @@ def out_of_bag_accuracy(encoder: FeatureEncoder, train_rows: DataFrame, params:
                        "_weight",
                        *[poisson_count(_uniform(params.seed, t, F.col(uid_col))).alias(f"_c{t}")
                          for t in range(params.num_trees)])
-    data = data.cache()
-    scored = data
-    for t in range(params.num_trees):
+    data = spread(data).cache()
+
+    def fit_bag(t: int) -> RandomForestClassificationModel:
         bag = data.where(F.col(f"_c{t}") > 0).withColumn("_weight", F.col("_weight") * F.col(f"_c{t}"))
         est = params.estimator(numTrees=1, bootstrap=False, subsamplingRate=1.0, seed=params.seed + t)
-        tree = est.fit(bag)
+        return est.fit(bag)
+
+    # The bags are independent, so their trees are fitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(params.num_trees, params.concurrent_fits))) as pool:
+        trees = list(pool.map(fit_bag, range(params.num_trees)))
+    scored = data
+    for t, tree in enumerate(trees):
         tree.setFeaturesCol("_vec").setProbabilityCol(f"_p{t}").setRawPredictionCol(f"_r{t}") \
             .setPredictionCol(f"_y{t}")
         scored = tree.transform(scored).drop(f"_r{t}", f"_y{t}")

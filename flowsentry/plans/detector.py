@@ -239,12 +239,12 @@ FROM pairs GROUP BY model_version
 def detection_rate_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Detection rate per capture site (trimmed, lower-cased) and actual family.
 
-    The sensor table is a fixed-size dimension, so it is broadcast.
+    The sensor table is a small dimension; it is broadcast after a size check.
     """
     pairs = evaluation_pairs(spark, root)
     sensors = read_table(spark, root, "sensors").select(
         F.col("sensor_id").alias("_sid"), F.lower(F.trim(F.col("site"))).alias("site"))
-    joined = pairs.join(F.broadcast(sensors), pairs["sensor_id"] == sensors["_sid"], "left")
+    joined = pairs.join(W.broadcast_if_small(sensors), pairs["sensor_id"] == sensors["_sid"], "left")
     return (joined.groupBy("site", "actual")
             .agg(F.count(F.lit(1)).alias("support"),
                  F.count_if(F.col("predicted") == F.col("actual")).alias("detected"))

@@ -157,7 +157,7 @@ def train_stage(spark: SparkSession, root: str, params: FR.ForestParams | None =
         data = weighted.select(array_to_vector("model_features").alias("_vec"),
                                (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("family")) - 1)
                                .cast("double").alias("_label"), "_weight")
-        forest = params.estimator().fit(data)
+        forest = params.estimator().fit(FR.spread(data))
         model = FR.DetectorModel(encoder, classes, forest)
         model.save(spark, f"{run}/model")
         spark.createDataFrame([dict(cls=k, weight=v) for k, v in S.COST_WEIGHTS.items()],

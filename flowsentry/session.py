@@ -113,3 +113,14 @@ def write_csv_report(df: DataFrame, path: str, header_names: list[str] | None =
     if header_names is not None:
         out = df.select(*[F.col(f"`{c}`").alias(h) for c, h in zip(df.columns, header_names)])
     out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Hint a broadcast only after checking the table's size.
+
+    Counting a dimension table is cheap; beyond ``max_rows`` the hint is
+    left out and the optimizer plans an ordinary shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
