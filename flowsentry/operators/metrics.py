@@ -56,6 +56,15 @@ def accuracy(pairs: DataFrame, actual: str = "actual", predicted: str = "predict
         .withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("pairs").cast("double")))
 
 
+def accuracy_from_cells(cell_table: DataFrame) -> DataFrame:
+    """One row: pairs, correct pairs and accuracy, from the confusion cells."""
+    return cell_table.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("pairs"),
+        F.coalesce(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n"))), F.lit(0))
+        .cast("long").alias("correct")) \
+        .withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("pairs").cast("double")))
+
+
 def confusion_matrix(cell_table: DataFrame) -> DataFrame:
     """All (actual, predicted) cells over the class domain, zero cells included.
 

@@ -57,7 +57,12 @@ def evaluation_pairs(spark: SparkSession, root: str, version: str | None = EVALU
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
-    return M.cells(evaluation_pairs(spark, root))
+    """Confusion cells of the evaluation pairs, materialised once (at most K x K rows).
+
+    Every report of a job derives from this small table, so the join of
+    scores and records runs once per job however many outputs it writes.
+    """
+    return W.lineage_cut(M.cells(evaluation_pairs(spark, root)))
 
 
 def threshold_cascade(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +146,7 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-class precision, recall, f1 and support; the text report with row count and accuracy is written too."""
     cell_table = _cells(spark, root)
     report = M.classification_report(cell_table)
-    acc = M.accuracy(evaluation_pairs(spark, root))
+    acc = M.accuracy_from_cells(cell_table)
     folder = W.workspace_for(spark, root) + "/reports"
     W.write_csv_report(report.orderBy("class"), f"{folder}/detector_classification_report")
     W.write_csv_report(acc, f"{folder}/detector_accuracy")
