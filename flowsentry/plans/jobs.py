@@ -9,7 +9,6 @@ of the input folder (see ``flowsentry.session``).
 
 from __future__ import annotations
 
-import json
 import time
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -236,10 +235,3 @@ def detect_intrusions(spark: SparkSession, root: str) -> DataFrame:
     prepare_stage(spark, root)
     train_stage(spark, root)
     return evaluate_model(spark, root)
-
-
-def stage_summary(spark: SparkSession, root: str) -> str:
-    """Committed run folder of each stage, as JSON (for operators and logs)."""
-    base = _stages(spark, root)
-    names = ["prepare", "select", "train-20-16", "evaluate-20-16"]
-    return json.dumps({n: W.committed_run(spark, f"{base}/{n}") for n in names})

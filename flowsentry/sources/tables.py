@@ -43,9 +43,12 @@ def read_connection_log(spark: SparkSession, path: str, header: bool = False) ->
 
     Gzip files are not splittable, so a large log of ``.gz`` files should be
     many files rather than one; the codec is chosen from the file suffix.
+    Text fields are kept exactly, blanks included; empty fields are NULL.
     """
     return (spark.read.schema(S.RECORD_SCHEMA)
             .option("header", header)
             .option("mode", "PERMISSIVE")
             .option("nanValue", "NaN")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
