@@ -302,6 +302,19 @@ def select_k_best(spark: SparkSession, root: str) -> DataFrame:
     return kept
 
 
+def load_selector(spark: SparkSession, folder: str) -> tuple[list[str], dict[str, float | None]]:
+    """Kept feature names (input order) and median fill values of a saved selector."""
+    kept = [r["feature"] for r in spark.read.parquet(f"{folder}/kept").orderBy("position").collect()]
+    medians = {r["feature"]: r["median"] for r in spark.read.parquet(f"{folder}/medians").collect()}
+    return kept, medians
+
+
+def apply_selector(df: DataFrame, kept: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Project a table with scored-feature columns onto the selector's kept features, in order."""
+    from flowsentry.operators.columns import project_selected
+    return project_selected(df, kept, keep or [])
+
+
 def feature_score_report(spark: SparkSession, root: str) -> DataFrame:
     """All four scores per scored feature ranked by combined score; full and two-column reports are written."""
     ranked = G.rank_by(feature_scores(spark, root), "combined_score").select(

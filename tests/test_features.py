@@ -37,3 +37,29 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf_small, name, sql):
     assert_same_rows(getattr(FT, name)(spark, sf_small), sql, sf_small)
+
+
+def test_saved_selector_projects_kept_columns(spark, sf_small):
+    import flowsentry.session as W
+    kept_df = FT.select_k_best(spark, sf_small).orderBy("position").collect()
+    kept, medians = FT.load_selector(spark, W.workspace_for(spark, sf_small) + "/selection/select_k_best")
+    assert kept == [r.feature for r in kept_df] and len(kept) == 25
+    assert set(medians) == set(FT.NUM)
+    z = FT.zscore_scale(spark, sf_small)
+    m = FT.minmax_scale(spark, sf_small).drop("record_id")
+    wide = spark.createDataFrame([], ", ".join(f"`{c}` double" for c in z.columns[1:] + m.columns))
+    out = FT.apply_selector(wide, kept)
+    assert out.columns == kept
+
+
+def test_stage_commit_protocol(spark):
+    import tempfile
+    import flowsentry.session as W
+    stage = tempfile.mkdtemp(prefix="flowsentry-stage-") + "/stage"
+    assert W.committed_run(spark, stage) is None
+    run = W.new_run_folder(stage)
+    spark.range(3).write.parquet(run)
+    # Data written but no manifest: the stage still counts as not done.
+    assert W.committed_run(spark, stage) is None
+    W.commit(spark, stage, run)
+    assert W.committed_run(spark, stage) == run
