@@ -87,3 +87,18 @@ def test_row_positions_exact_with_ties(spark):
     assert sorted(r.position for r in out) == list(range(250))
     by_pos = sorted(out, key=lambda r: r.position)
     assert [r.k for r in by_pos] == sorted(r.k for r in out)
+
+
+def test_exact_median_with_coarse_sketch(spark):
+    import random
+    import statistics
+    rnd = random.Random(7)
+    for n in (999, 1000):
+        # Made-up values with heavy repeats so the bracket holds ties.
+        vals = [float(rnd.choice([1, 2, 2, 3, 5, 8, 8, 8, 13])) * rnd.choice([1, 10]) for _ in range(n)]
+        vals += [float(rnd.randint(0, 10_000)) for _ in range(n)]
+        df = spark.createDataFrame([(v, float(i)) for i, v in enumerate(vals)] + [(None, None)],
+                                   "x double, y double").repartition(5)
+        got = {r.feature: r for r in SC.exact_medians(df, ["x", "y"], accuracy=50).collect()}
+        assert got["x"].median == statistics.median(vals) and got["x"].missing == 1
+        assert got["y"].median == statistics.median(range(len(vals)))
