@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.operators import ordering as ORD
+
 
 @dataclass
 class Vocabulary:
@@ -54,17 +56,19 @@ class Vocabulary:
 def vocabulary_table(df: DataFrame, columns: list[str]) -> DataFrame:
     """(feature_name, source_column, category, position) for every category of ``columns``.
 
-    Distinct (column, value) pairs are found with one aggregation; the
-    ordering window runs over the distinct categories only.
+    Distinct (column, value) pairs are found with one aggregation and
+    numbered with exact distributed row positions.
     """
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("_ci"), F.lit(c).alias("source_column"), F.col(c).cast("string").alias("category"))
-        for i, c in enumerate(columns)]))).distinct()
-    order = Window.orderBy("_ci", F.col("category").isNull(), "category")
+        for i, c in enumerate(columns)]))).distinct() \
+        .withColumn("_missing", F.col("category").isNull())
+    # Positions in (column, missing last, value) order without sorting all categories in one task.
+    ranked = ORD.row_positions(pairs, ["_ci", "_missing", "category"], position_col="_pos")
     name = F.when(F.col("category").isNull(), F.concat(F.col("source_column"), F.lit("_nan"))) \
         .otherwise(F.concat(F.col("source_column"), F.lit("_"), F.col("category")))
-    return pairs.select(name.alias("feature_name"), "source_column", "category",
-                        F.row_number().over(order).cast("int").alias("position"))
+    return ranked.select(name.alias("feature_name"), "source_column", "category",
+                         (F.col("_pos") + 1).cast("int").alias("position"))
 
 
 def fit_vocabulary(df: DataFrame, columns: list[str]) -> Vocabulary:
