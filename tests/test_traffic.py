@@ -121,3 +121,18 @@ def test_threshold_rule_golden(spark):
     df = spark.createDataFrame(rows, "probs array<double>, want string")
     got = df.select(R.threshold_class(F.col("probs"), S.CLASS_ORDER).alias("p"), "want").collect()
     assert [r.p for r in got] == [r.want for r in got]
+
+
+def test_hot_group_of_copies(spark):
+    # Made-up records: one record redelivered 2,000 times beside 300 single records.
+    hot = dict(record_id=1, sensor_id=10, protocol_type="tcp", src_bytes=5, dst_bytes=7, label="smurf.")
+    rows = [hot] * 2000 + [dict(record_id=100 + i, sensor_id=10 + i % 3, protocol_type="udp",
+                                src_bytes=1, dst_bytes=1, label="normal.") for i in range(300)]
+    df = FAM.map_attack_family(_records(spark, rows).repartition(7))
+    from flowsentry.operators import profiling as PROF
+    got = {(r.sensor_id, r.family): (r.records, r.valid_records)
+           for r in PROF.family_counts_by_sensor(df).collect()}
+    assert got[(10, "DoS")] == (1, 1)
+    assert sum(v[0] for v in got.values()) == 301
+    counts = {r.family: r.rows for r in FAM.class_distribution(df).collect()}
+    assert counts == {"DoS": 2000, "normal": 300}
