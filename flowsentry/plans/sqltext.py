@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL statements of the queries.
+"""SQL fragments shared by the plain-SQL statements of the queries.
 
 The statements are plain SQL over the capture tables (registered as views
 under their table names) and state what each query returns; the tests
