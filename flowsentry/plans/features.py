@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from flowsentry import schema as S
 from flowsentry import session as W
 from flowsentry.operators import assembly as ASM
+from flowsentry.operators import columns as COL
 from flowsentry.operators import encoding as ENC
 from flowsentry.operators import gain as G
 from flowsentry.operators import ordering as ORD
+from flowsentry.operators import sampling as SMP
 from flowsentry.operators import scaling as SC
 from flowsentry.plans import sqltext as Q
 from flowsentry.plans.traffic import valid_with_flags
@@ -282,11 +284,24 @@ def combined_feature_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_k_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 25 best features by combined score; the ranked names are written to the workspace."""
+    """The 25 best features by combined score.
+
+    The ranked names are written to the workspace, with the train and
+    validation rows reduced to those features (in rank order), partitioned
+    by split.
+    """
+    folder = W.workspace_for(spark, root) + "/selection"
     top = G.top_k(feature_scores(spark, root), "combined_score", TOP_K).select("rank", "feature", "combined_score")
-    top.orderBy("rank").coalesce(1).write.mode("overwrite").parquet(
-        W.workspace_for(spark, root) + "/selection/selected_features")
-    return top
+    top.orderBy("rank").coalesce(1).write.mode("overwrite").parquet(f"{folder}/selected_features")
+    chosen = [r["feature"] for r in spark.read.parquet(f"{folder}/selected_features").orderBy("rank").collect()]
+    rows = fit_rows(spark, root)
+    encoder = ASM.FeatureEncoder.fit(rows, with_medians=False)
+    split = SMP.stratified_split(rows)
+    reduced = COL.selected_from_array(split.select("record_id", "split", "family",
+                                                   encoder.array(split).alias("features")),
+                                      encoder.feature_names(), chosen, keep=["record_id", "split", "family"])
+    reduced.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/reduced")
+    return spark.read.parquet(f"{folder}/selected_features").select("rank", "feature", "combined_score")
 
 
 def select_k_best(spark: SparkSession, root: str) -> DataFrame:

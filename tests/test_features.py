@@ -63,3 +63,13 @@ def test_stage_commit_protocol(spark):
     assert W.committed_run(spark, stage) is None
     W.commit(spark, stage, run)
     assert W.committed_run(spark, stage) == run
+
+
+def test_top_k_writes_reduced_tables(spark, sf_small):
+    import flowsentry.session as W
+    top = FT.top_k_features(spark, sf_small).orderBy("rank").collect()
+    reduced = spark.read.parquet(W.workspace_for(spark, sf_small) + "/selection/reduced")
+    assert reduced.columns[:2] == ["record_id", "family"] and reduced.columns[-1] == "split"
+    assert [c for c in reduced.columns if c not in ("record_id", "family", "split")] == [r.feature for r in top]
+    assert {r.split for r in reduced.select("split").distinct().collect()} == {"train", "val"}
+    assert reduced.count() == FT.fit_rows(spark, sf_small).count()
