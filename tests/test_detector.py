@@ -74,3 +74,27 @@ def test_detection_rate_equals_recall(golden_cells):
     rec = {r["class"]: r.recall for r in M.classification_report(cells).collect()}
     det = {r["class"]: r.detection_rate for r in M.detection_rate(cells).collect()}
     assert rec == det
+
+
+def test_metrics_agree_with_mllib_evaluator(spark, sf_small):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    pairs = D.evaluation_pairs(spark, sf_small)
+    cells = M.cells(pairs)
+    classes = [r["class"] for r in M.class_domain_of(cells).orderBy("class").collect()]
+    index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
+    scored = pairs.select(index[F.col("actual")].alias("label"), index[F.col("predicted")].alias("prediction"))
+    ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    acc = M.accuracy(pairs).first().accuracy
+    assert abs(ev.evaluate(scored, {ev.metricName: "accuracy"}) - acc) < 1e-9
+    report = {r["class"]: r for r in M.classification_report(cells).collect()}
+    fa = {r["class"]: r.false_alarm_rate for r in M.false_alarm_rate(cells).collect()}
+    for i, c in enumerate(classes):
+        p = ev.evaluate(scored, {ev.metricName: "precisionByLabel", ev.metricLabel: float(i)})
+        r = ev.evaluate(scored, {ev.metricName: "recallByLabel", ev.metricLabel: float(i)})
+        f = ev.evaluate(scored, {ev.metricName: "falsePositiveRateByLabel", ev.metricLabel: float(i)})
+        assert abs(report[c].precision - p) < 1e-9 and abs(report[c].recall - r) < 1e-9
+        assert abs(fa[c] - f) < 1e-9
+    weighted = {r.average: r for r in M.report_averages(M.classification_report(cells)).collect()}["weighted"]
+    assert abs(weighted.recall - ev.evaluate(scored, {ev.metricName: "weightedRecall"})) < 1e-9
