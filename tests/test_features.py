@@ -73,3 +73,16 @@ def test_top_k_writes_reduced_tables(spark, sf_small):
     assert [c for c in reduced.columns if c not in ("record_id", "family", "split")] == [r.feature for r in top]
     assert {r.split for r in reduced.select("split").distinct().collect()} == {"train", "val"}
     assert reduced.count() == FT.fit_rows(spark, sf_small).count()
+
+
+def test_gain_laws(spark, sf_small):
+    scores = {r.feature: r for r in FT.feature_scores(spark, sf_small).collect()}
+    h = FT.label_entropy(spark, sf_small).first().entropy
+    for f in FT.NUM:
+        z, m = scores[f"z_{f}"], scores[f"mm_{f}"]
+        assert z.information_gain == m.information_gain and z.dos_importance == m.dos_importance
+        assert -1e-9 <= z.information_gain <= h + 1e-9
+        assert z.conditional_entropy <= h + 1e-9
+    blocked = {r.feature: r.information_gain_blocked for r in FT.information_gain_blocked(spark, sf_small).collect()}
+    for name, r in scores.items():
+        assert blocked[name] >= r.information_gain - 1e-9

@@ -86,3 +86,9 @@ def test_staged_jobs_rerun_and_skip(spark, sf_small):
     val_support = Counter(r.family for r in SP.stratified_split(spark, sf_small).where("split = 'val'").collect())
     for r in report:
         assert r.support == val_support.get(r["class"], 0)
+
+
+def test_all_importances_sum_to_one(spark, sf_small):
+    imp = MD.trained_detector(spark, sf_small).importances()
+    assert abs(sum(v for _, v in imp) - 1.0) < 1e-9
+    assert len(imp) == len({n for n, _ in imp})
