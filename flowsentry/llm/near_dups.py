@@ -46,7 +46,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.nd
     """Document ids and shingle hashes, piece by piece."""
     for batch in batches:
         ids = batch.column("doc_id")
-        for at, data, offsets in pieces(batch.column("text")):
+        for at, data, offsets in pieces(batch.column("text"), fold_case=True):
             words = hash_words(data, offsets)
             yield ids[at:at + len(words)], [shingles(words.of(d), SHINGLE_WORDS) for d in range(len(words))]
 

@@ -91,10 +91,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.empty(0, np.uint8)), offsets
 
 
-def pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(number of the first text, bytes, offsets) for pieces of whole texts."""
+def pieces(column: pa.Array, fold_case: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of the first text, bytes, offsets) for pieces of whole texts.
+
+    With ``fold_case`` all letters become small, not only A-Z.
+    """
     if not len(column):
         return
+    if fold_case:
+        column = pc.utf8_lower(column)
     data, offsets = utf8(column)
     at = 0
     while at < len(column):
