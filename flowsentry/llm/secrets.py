@@ -1,0 +1,83 @@
+"""Secrets in texts: known formats, and random strings told apart by Markov models.
+
+Three patterns find assigned credentials, access keys and long hexadecimal
+strings.  Further long unbroken strings are scored by two character models,
+one of random strings and one of ordinary identifiers: the log-likelihood
+ratio of their letter-to-letter transitions says which fits better.  Both
+models are counts of labelled samples, smoothed by one.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowsentry.llm.spans import let, match_spans, ordered, outside, span_text
+from flowsentry.llm.store import read, stored
+
+ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ACCESS = r"AKIA[A-Z0-9]{12,}+"
+HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
+LONG_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+KINDS = ["assign", "access", "hex", "random"]
+ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
+#: A string is random if that model is a million times as likely.
+LEAST_RATIO = math.log(1e6)
+
+
+def find_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, base, strings): spans of the known formats, and other long strings outside them."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    assigned = F.filter(match_spans(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 8)
+    base = F.concat(assigned, match_spans(text, ACCESS, "access", "AKIA"), match_spans(text, HEX, "hex"))
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), let(F.struct(base.alias("base"), match_spans(text, LONG_STRING, "random").alias("strings")), lambda x: F.struct(
+        x["base"].alias("base"), outside(x["strings"], x["base"]).alias("strings"))).alias("found"))
+    return stored(found.select("doc_id", "found.base", "found.strings"), "secret-spans")
+
+
+def labelled_samples(found: DataFrame) -> DataFrame:
+    """(value, secret): values in known secret formats, and long strings made of letters alone."""
+    secret = found.select(F.explode("base").alias("s")).select(F.when(F.col("s.kind") == "assign", F.regexp_extract("s.value", ASSIGN, 2)).otherwise(F.col("s.value")).alias("value"), F.lit(True).alias("secret"))
+    ordinary = found.select(F.explode("strings").alias("s")).where(r"s.value rlike '^[A-Za-z]?[a-z]+([_-][A-Za-z]?[a-z]+)*$'").select(F.col("s.value").alias("value"), F.lit(False).alias("secret"))
+    return secret.union(ordinary).distinct()
+
+
+def fit_ratios(samples: DataFrame) -> list[float]:
+    """Log-likelihood ratio, random over ordinary, of each pair of neighbouring characters."""
+    pairs = (samples.select("secret", F.split("value", "").alias("c")).select("secret", F.explode(F.expr("zip_with(slice(c, 1, size(c) - 1), slice(c, 2, size(c)), (a, b) -> concat(a, b))")).alias("pair"))
+             .groupBy("secret", "pair").count().where(F.length("pair") == 2).collect())
+    counts = {(r["secret"], r["pair"]): r["count"] for r in pairs}
+    ratios = []
+    for a in ALPHABET:
+        totals = [sum(counts.get((secret, a + b), 0) for b in ALPHABET) + len(ALPHABET) for secret in (True, False)]
+        ratios += [math.log((counts.get((True, a + b), 0) + 1) / totals[0]) - math.log((counts.get((False, a + b), 0) + 1) / totals[1]) for b in ALPHABET]
+    return ratios
+
+
+def log_ratio(value: Column, ratios: list[float]) -> Column:
+    """Sum of the string's transition ratios."""
+    table = F.split(F.lit(",".join(f"{r:.3f}" for r in ratios)), ",").cast("array<double>")
+    places = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
+    return let(places, lambda p: F.aggregate(F.zip_with(F.slice(p, 1, F.size(p) - 1), F.slice(p, 2, F.size(p)), lambda a, b: F.when((a >= 0) & (b >= 0), F.get(table, a * len(ALPHABET) + b)).otherwise(0.0)),
+                                             F.lit(0.0), lambda total, x: total + x))
+
+
+def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+    """(doc_id, base, secrets) for every row: the known formats, and these with the random strings.
+
+    ``samples`` (value, secret) trains the models; without it, the documents'
+    own labelled samples do.  Null and empty texts have no spans.
+    """
+    found = find_spans(docs)
+    ratios = fit_ratios(labelled_samples(found) if samples is None else samples)
+    random = F.filter("strings", lambda s: log_ratio(s["value"], ratios) >= LEAST_RATIO)
+    return found.select("doc_id", ordered(F.col("base"), KINDS, by_kind=False).alias("base"), ordered(F.concat("base", random), KINDS, by_kind=False).alias("secrets"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by format, a checksum of the known formats' spans, and all spans."""
+    found = find_secrets(read(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans"))
