@@ -1,10 +1,10 @@
 """Language-model scores of texts: context-tree weighting over bytes, beside word frequencies.
 
 A byte is eight binary decisions.  For each decision the model mixes
-Krichevsky-Trofimov estimates of all context depths, from none to the four
+Krichevsky-Trofimov estimates of all context depths, from none to the five
 bytes before; the weight of a depth is how well it explained the training
-texts.  Contexts seen at fewer than one in 2**13 positions are merged into
-their shorter context, so at most 2**13 contexts of a depth exist, however
+texts.  Contexts seen at fewer than one in 2**15 positions are merged into
+their shorter context, so at most 2**15 contexts of a depth exist, however
 large the corpus.  A text ends with a symbol of its own.
 
 Word counts come from all training texts too.  Frequent words, of which there
@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 from flowsentry.llm.store import read, stored
 from flowsentry.llm.text_words import Words, hash_words, pieces
 
-DEPTH = 4
+DEPTH = 5
 #: A context is kept if it precedes at least this share of all bytes.
-CONTEXT_SHARE = 1 / (1 << 13)
+CONTEXT_SHARE = 1 / (1 << 15)
 #: A word is frequent from this share of all tokens on.
 FREQUENT_SHARE = 1 / (1 << 20)
 #: Never occurs in UTF-8: it precedes and ends every text.
