@@ -17,6 +17,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 END_ID = 1
 #: A worker remembers the ids of so many words at most.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 
 
 class WordEncoder:
@@ -52,7 +53,7 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The text's ids as bytes of ``dtype``."""
         words = text.replace("\n", " ").split(" ")
-        if new := list(set(words) - self.known.keys()):
+        if new := [word for word in set(words) if word not in self.known]:
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
                 new = list(set(words))
@@ -61,6 +62,12 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process, shared by the tasks that it runs one after the other."""
+    return WordEncoder(definition)
+
+
 def _schema(dtype: np.dtype, length: int) -> pa.Schema:
     return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(dtype), length)), ("mask", pa.list_(pa.bool_(), length)), ("ends", pa.list_(pa.bool_(), length))])
 
@@ -129,7 +136,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 if writer is None:
-                    encoder = WordEncoder(shared.value)
+                    encoder = word_encoder(shared.value)
                     writer, first = SequenceWriter(folder, encoder.dtype), doc_id
                     end = np.array([end_id], dtype=encoder.dtype).tobytes()
                 writer.add(doc_id, encoder.encode(text.as_py() or "") + end)
@@ -179,7 +186,7 @@ def token_index(manifest: DataFrame) -> DataFrame:
                 reader, doc_ids = open_tokens(row.folder, row.file)
                 found = [(len(ids), zlib.crc32(ids.astype("<u4").tobytes())) for ids in read_documents(reader)]
                 sizes = np.array([n for n, _ in found], dtype=np.int64)
-                yield pd.DataFrame({"doc_id": doc_ids.to_pandas(types_mapper=None).astype("Int64"), "start": row.base + np.cumsum(sizes) - sizes, "n_tokens": sizes, "ids_crc32": [c for _, c in found]})
+                yield pd.DataFrame({"doc_id": doc_ids.to_pandas().astype("Int64"), "start": row.base + np.cumsum(sizes) - sizes, "n_tokens": sizes, "ids_crc32": [c for _, c in found]})
 
     files = manifest.count()
     based = manifest.withColumn("base", F.sum("tokens").over(Window.orderBy(F.col("first_id").asc_nulls_first())) - F.col("tokens"))
