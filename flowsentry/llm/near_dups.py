@@ -5,10 +5,11 @@
 2. Improved consistent weighted sampling turns each text into 56 samples,
    dealt into 14 bands of 4.  Texts at similarity 0.8 share a band with
    probability 0.999.
-3. Texts that share a band are linked to the band's first text, checked by
-   their exact weighted Jaccard similarity and joined into classes.  Then the
-   members of a band that still lie in different classes are compared, so no
-   link between different texts depends on which text came first.
+3. In each of two rounds one text leads each band, and every text is checked
+   against the most similar leader of its bands by exact weighted Jaccard
+   similarity.  Links join texts into classes, so a large group of near copies
+   takes a few comparisons per text.  Then the members of a band that still
+   lie in different classes are all compared.
 
 Exact copies are folded into one text before step 3, so a text repeated a
 million times costs one comparison.  Whole texts are read; nothing is capped.
@@ -33,6 +34,10 @@ from flowsentry.llm.weighted_sampling import WeightedSampler
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 14, 4
+#: Rounds that link each text to one other, before the rest of a band is compared.
+STAR_ROUNDS = 2
+#: Three standard deviations of the similarity that 56 samples estimate; pairs further below aren't compared.
+SAMPLING_ERROR = 0.16
 #: A shingle weighs less from this share of the distinct texts on, and from this many at least.
 COMMON_SHARE, COMMON_TEXTS = 0.05, 20
 _COUNTERS = 1 << 17
@@ -200,19 +205,25 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     firsts = signed.join(copies.select(F.col("first").alias("doc_id"), "copy"), ["doc_id", "copy"])
     banded = firsts.select("doc_id", "samples", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.slice("samples", i * ROWS + 1, ROWS)))).alias("band", "key"))
-    leaders = banded.groupBy("band", "key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    members = stored(banded.join(leaders.select("band", "key", "leader"), ["band", "key"]).select("band", "key", "doc_id", "leader", "samples"), "bands")
-
-    near = _verified(members.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), docs, common, similarity)
-    classes = components(near)
-    placed = (members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    heads = placed.where("doc_id = leader").select("band", "key", F.col("component").alias("head"))
-    # Members outside the class of their band's first text meet all members of other classes.
-    apart = stored(placed.join(heads, ["band", "key"]).where("component != head"), "apart")
+    shared = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    members = stored(banded.join(shared, ["band", "key"]), "bands")
+
+    near, placed = None, members.withColumn("component", F.col("doc_id"))
+    for turn in range(STAR_ROUNDS):
+        heads = placed.groupBy("band", "key").agg(F.min_by(F.struct("doc_id", "component", "samples"), F.xxhash64("doc_id", F.lit(turn))).alias("head"))
+        links = (placed.join(heads, ["band", "key"]).where("component != head.component")
+                 .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"), _agreement("samples", "head.samples").alias("alike"))
+                 .where(F.col("alike") >= similarity - SAMPLING_ERROR).groupBy("a").agg(F.max_by("b", "alike").alias("b")))
+        found = _verified(stored(links, "star-links"), docs, common, similarity)
+        near = found if near is None else near.union(found)
+        classes = components(near)
+        placed = stored(members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    # Members outside a band's main class meet all members of other classes.
+    main = placed.groupBy("band", "key").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = placed.join(main, ["band", "key"]).where("component != main")
     rest = (apart.select("band", "key", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("samples").alias("sa"))
-            .join(placed.where("doc_id != leader").select("band", "key", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("samples").alias("sb")), ["band", "key"])
-            .where("ca != cb").where(_agreement("sa", "sb") >= similarity - 0.25)
+            .join(placed.select("band", "key", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("samples").alias("sb")), ["band", "key"])
+            .where("ca != cb").where(_agreement("sa", "sb") >= similarity - SAMPLING_ERROR)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     rest = stored(rest, "rest")
     if not rest.isEmpty():
