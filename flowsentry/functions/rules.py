@@ -51,6 +51,14 @@ def bytes_ok(df: DataFrame) -> Column:
     return truth((present(df, "src_bytes") > 0) & (present(df, "dst_bytes") > 0))
 
 
+def valid_condition(df: DataFrame, protocols: Iterable[str] = ("tcp", "udp")) -> Column:
+    """``valid_connection`` for filters: NULL instead of false where a field is missing.
+
+    Without the NULL handling the comparisons reach the Parquet scan.
+    """
+    return F.col("protocol_type").isin(list(protocols)) & (present(df, "src_bytes") > 0) & (present(df, "dst_bytes") > 0)
+
+
 def valid_connection(df: DataFrame, protocols: Iterable[str] = ("tcp", "udp")) -> Column:
     """Record over an allowed protocol (exact, case-sensitive) with bytes flowing both ways."""
     return protocol_ok(df, protocols) & bytes_ok(df)

@@ -19,7 +19,7 @@ def filter_valid_connections(df: DataFrame, protocols=("tcp", "udp")) -> DataFra
     NULL or NaN in any of the three tested fields drops the row.  Every row
     counts on its own, so a record delivered twice is kept twice.
     """
-    return df.where(R.valid_connection(df, protocols))
+    return df.where(R.valid_condition(df, protocols))
 
 
 def filter_audit(df: DataFrame, protocols=("tcp", "udp")) -> DataFrame:

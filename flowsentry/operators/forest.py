@@ -19,6 +19,7 @@ count; each row is then voted on by the trees that did not draw it.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -33,6 +34,7 @@ from flowsentry.functions import rules as R
 from flowsentry.operators import families as FAM
 from flowsentry.operators.assembly import FeatureEncoder
 from flowsentry.operators.scaling import NumericStats
+from flowsentry.session import lineage_cut
 
 
 @dataclass
@@ -49,6 +51,10 @@ class ForestParams:
     concurrent_fits: int = 4
     extra: dict = field(default_factory=dict)
 
+    def key(self) -> str:
+        """Names these parameters: any change gives another key."""
+        return hashlib.sha1(repr(self).encode()).hexdigest()[:12]
+
     def estimator(self, **over) -> RandomForestClassifier:
         p = dict(numTrees=self.num_trees, maxDepth=self.max_depth,
                  minInstancesPerNode=self.min_instances_per_node,
@@ -61,16 +67,19 @@ class ForestParams:
         return RandomForestClassifier(**p)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a training table that has fewer partitions than the cluster has cores.
+#: Rows per partition of a forest's training table, and its fewest partitions.
+#: Bootstrap samples are drawn per partition, so the number of partitions must
+#: depend on the data alone and not on the cluster.
+PARTITION_ROWS, LEAST_PARTITIONS = 100_000, 8
+
 
-    Forest fitting makes one pass over the data per tree level, so a table
-    read from a few large files would otherwise keep most cores idle.
+def spread(df: DataFrame, id_col: str = "record_id") -> DataFrame:
+    """Deal a training table into partitions by its rows' ids, each in a fixed order.
+
+    The same rows and seed then give the same trees whatever the cores or files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // PARTITION_ROWS))
+    return df.repartition(partitions, id_col).sortWithinPartitions(id_col)
 
 
 def training_weights(df: DataFrame, family_col: str = "family") -> DataFrame:
@@ -139,10 +148,10 @@ def fit_detector(fit_rows: DataFrame, train_rows: DataFrame, params: ForestParam
     params = params or ForestParams()
     encoder = encoder or FeatureEncoder.fit(fit_rows)
     classes = sorted(r["family"] for r in train_rows.select("family").distinct().collect())
-    weighted = training_weights(train_rows)
+    weighted = spread(training_weights(train_rows))
     base, arr = encoder.features(weighted, fill=True)
     data = base.select(array_to_vector(arr).alias("_vec"), _label(classes).alias("_label"), "_weight")
-    forest = params.estimator().fit(spread(data))
+    forest = params.estimator().fit(data)
     return DetectorModel(encoder, classes, forest)
 
 
@@ -186,7 +195,7 @@ def out_of_bag_accuracy(encoder: FeatureEncoder, train_rows: DataFrame, params:
                        "_weight",
                        *[poisson_count(_uniform(params.seed, t, F.col(uid_col))).alias(f"_c{t}")
                          for t in range(params.num_trees)])
-    data = spread(data).cache()
+    data = spread(data, uid_col).cache()
 
     def fit_bag(t: int) -> RandomForestClassificationModel:
         bag = data.where(F.col(f"_c{t}") > 0).withColumn("_weight", F.col("_weight") * F.col(f"_c{t}"))
@@ -219,4 +228,6 @@ def out_of_bag_accuracy(encoder: FeatureEncoder, train_rows: DataFrame, params:
     out = result.select("train_rows", "voted_rows",
                         F.try_divide(F.col("_right").cast("double"), F.col("voted_rows").cast("double"))
                         .alias("oob_accuracy"))
+    out = lineage_cut(out)  # one row, so that the cached training table can go
+    data.unpersist()
     return out

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry import schema as S
+from flowsentry.session import lineage_cut
 
 _BIG = "decimal(38,0)"
 
@@ -99,9 +100,10 @@ def exact_quota_select(df: DataFrame, quotas: DataFrame, stratum: str = "family"
     cols = df.columns
     settled = rows.where(F.col("_dec").isNotNull()).select(*cols, F.col("_dec").alias(out_col))
 
-    # Copies of a boundary key that is only partly taken: number them per input partition.
-    partial = rows.where(F.col("_dec").isNull()) \
-        .withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    # Copies of a boundary key that is only partly taken: number them per partition.  Partition ids
+    # are written down once, as two branches of a plan may be partitioned differently.
+    partial = lineage_cut(rows.where(F.col("_dec").isNull())
+                          .withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()))
     per_part = partial.groupBy(stratum, "_pid").agg(F.count(F.lit(1)).alias("_pn"))
     pw = Window.partitionBy(stratum).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_off", F.coalesce(F.sum("_pn").over(pw), F.lit(0))).drop("_pn")

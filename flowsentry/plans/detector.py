@@ -25,17 +25,15 @@ EVALUATED_VERSION = "rf-2026.03.1"
 
 
 def distinct_scores(scores: DataFrame, classes: list[str] | None = None) -> DataFrame:
-    """One row per distinct score_id with probabilities, and its threshold-rule class.
+    """One row per distinct score_id with probabilities, its threshold-rule and its most probable class.
 
-    Resent copies are exact duplicates; the grouped first() collapses them
-    map-side before the shuffle, so a hot group of copies stays cheap.
+    Resent copies are exact duplicates.  Classes replace the probabilities
+    before the copies collapse, so that the aggregation hashes short rows.
     """
     classes = S.CLASS_ORDER if classes is None else classes
-    scored = scores.where(F.col("probs").isNotNull())
-    dedup = scored.groupBy("score_id").agg(
-        F.first("record_id").alias("record_id"), F.first("model_version").alias("model_version"),
-        F.first("scored_at").alias("scored_at"), F.first("probs").alias("probs"))
-    return dedup.withColumn("predicted", R.threshold_class(F.col("probs"), classes))
+    return (scores.where(F.col("probs").isNotNull())
+            .select("score_id", "record_id", "model_version", "scored_at", R.threshold_class(F.col("probs"), classes).alias("predicted"),
+                    R.argmax_class(F.col("probs"), classes).alias("argmax_class")).distinct())
 
 
 def valid_records(conn: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def valid_records(conn: DataFrame) -> DataFrame:
 
 
 def evaluation_pairs(spark: SparkSession, root: str, version: str | None = EVALUATED_VERSION) -> DataFrame:
-    """(score_id, record_id, model_version, sensor_id, actual, predicted, probs) per evaluation pair."""
+    """(score_id, record_id, model_version, sensor_id, actual, predicted, argmax_class) per evaluation pair."""
     scores = read_table(spark, root, "detector_scores")
     if version is not None:
         scores = scores.where(F.col("model_version") == version)
@@ -53,7 +51,7 @@ def evaluation_pairs(spark: SparkSession, root: str, version: str | None = EVALU
     r = valid_records(read_table(spark, root, "conn_test"))
     return (s.join(r, "record_id")
             .select("score_id", "record_id", "model_version", "sensor_id",
-                    F.col("family").alias("actual"), "predicted", "probs"))
+                    F.col("family").alias("actual"), "predicted", "argmax_class"))
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
@@ -267,9 +265,7 @@ GROUP BY lower(trim(se.site)), p.actual
 
 def cascade_vs_argmax(spark: SparkSession, root: str) -> DataFrame:
     """How the thresholds change verdicts against the plain most-probable-class rule."""
-    pairs = evaluation_pairs(spark, root).withColumn(
-        "argmax_class", R.argmax_class(F.col("probs"), S.CLASS_ORDER))
-    return (pairs.groupBy("argmax_class", "predicted")
+    return (evaluation_pairs(spark, root).groupBy("argmax_class", "predicted")
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.count_if(F.col("argmax_class") == F.col("actual")).alias("argmax_correct"),
                  F.count_if(F.col("predicted") == F.col("actual")).alias("cascade_correct")))

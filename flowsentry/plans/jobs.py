@@ -25,6 +25,7 @@ from flowsentry.operators import ordering as ORD
 from flowsentry.operators import sampling as SMP
 from flowsentry.operators import scaling as SC
 from flowsentry.operators.assembly import FeatureEncoder
+from flowsentry.plans.model import captures_workspace
 from flowsentry.plans.traffic import valid_with_flags, write_run_metadata
 
 NUM = S.NUMERIC_FEATURES
@@ -32,7 +33,8 @@ TOP_K = 25
 
 
 def _stages(spark: SparkSession, root: str) -> str:
-    return W.workspace_for(spark, root) + "/stages"
+    """Where the stages of this input commit: changed tables start anew."""
+    return captures_workspace(spark, root) + "/stages"
 
 
 def _run_stage(spark: SparkSession, stage: str, build) -> str:
@@ -139,10 +141,6 @@ def sampled_feature_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- train
 
-def _report_from_cells(cells: DataFrame) -> DataFrame:
-    return M.classification_report(cells)
-
-
 def train_stage(spark: SparkSession, root: str, params: FR.ForestParams | None = None) -> str:
     params = params or FR.ForestParams()
     prep = prepare_stage(spark, root)
@@ -153,10 +151,10 @@ def train_stage(spark: SparkSession, root: str, params: FR.ForestParams | None =
         train = rows.where(F.col("split") == "train")
         classes = sorted(r["family"] for r in train.select("family").distinct().collect())
         weighted = FR.training_weights(train)
-        data = weighted.select(array_to_vector("model_features").alias("_vec"),
+        data = FR.spread(weighted).select(array_to_vector("model_features").alias("_vec"),
                                (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("family")) - 1)
                                .cast("double").alias("_label"), "_weight")
-        forest = params.estimator().fit(FR.spread(data))
+        forest = params.estimator().fit(data)
         model = FR.DetectorModel(encoder, classes, forest)
         model.save(spark, f"{run}/model")
         spark.createDataFrame([dict(cls=k, weight=v) for k, v in S.COST_WEIGHTS.items()],
@@ -166,14 +164,14 @@ def train_stage(spark: SparkSession, root: str, params: FR.ForestParams | None =
         scored = _score_prepared(model, val)
         cells = M.cells(scored.withColumn("predicted", R.argmax_class(F.col("probs"), classes))
                         .select(F.col("family").alias("actual"), "predicted"))
-        report = _report_from_cells(cells)
+        report = M.classification_report(cells)
         report.coalesce(1).write.mode("overwrite").parquet(f"{run}/validation_report")
         ranked = sorted(model.importances(), key=lambda t: -t[1])[:20]
         spark.createDataFrame([dict(rank=i + 1, feature=n, importance=v) for i, (n, v) in enumerate(ranked)],
                               "rank int, feature string, importance double").coalesce(1) \
             .write.mode("overwrite").parquet(f"{run}/feature_importance")
 
-    return _run_stage(spark, _stages(spark, root) + f"/train-{params.num_trees}-{params.max_depth}", build)
+    return _run_stage(spark, _stages(spark, root) + f"/train-{params.key()}", build)
 
 
 def _score_prepared(model: FR.DetectorModel, rows: DataFrame) -> DataFrame:
@@ -206,6 +204,7 @@ def evaluate_stage(spark: SparkSession, root: str, params: FR.ForestParams | Non
             "predicted", R.threshold_class(F.col("probs"), model.classes))
         cells = M.cells(scored.select(F.col("family").alias("actual"), "predicted"))
         cells = W.lineage_cut(cells)
+        cells.coalesce(1).write.mode("overwrite").parquet(f"{run}/confusion_matrix")
         rep = M.detection_report(cells)
         rep.coalesce(1).write.mode("overwrite").parquet(f"{run}/detection")
         W.write_csv_report(rep.select("class", "detection_rate", "false_alarm_rate"), f"{run}/detection_rates",
@@ -221,7 +220,7 @@ def evaluate_stage(spark: SparkSession, root: str, params: FR.ForestParams | Non
                                        evaluated_at=time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()))],
                           f"{run}/threshold_info")
 
-    return _run_stage(spark, _stages(spark, root) + f"/evaluate-{params.num_trees}-{params.max_depth}", build)
+    return _run_stage(spark, _stages(spark, root) + f"/evaluate-{params.key()}", build)
 
 
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:

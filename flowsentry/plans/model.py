@@ -14,14 +14,20 @@ from flowsentry.operators import forest as FR
 from flowsentry.operators.assembly import FeatureEncoder
 from flowsentry.plans.splits import split_training_rows
 from flowsentry.plans.traffic import valid_with_flags
+from flowsentry.sources.tables import table_path
 
 TOP_IMPORTANCES = 20
 DEFAULT_PARAMS = FR.ForestParams()
 
 
+def captures_workspace(spark: SparkSession, root: str, *more: str) -> str:
+    """The workspace of the training and test captures as they are now."""
+    return W.workspace_for(spark, root, W.input_version(spark, table_path(root, "conn_train"), table_path(root, "conn_test")), *more)
+
+
 def split_rows(spark: SparkSession, root: str) -> DataFrame:
     """Valid training rows with flags, family and split, materialised once in the workspace."""
-    stage = W.workspace_for(spark, root) + "/model_inputs"
+    stage = captures_workspace(spark, root) + "/model_inputs"
     done = W.committed_run(spark, stage)
     if done is None:
         run = W.new_run_folder(stage)
@@ -34,7 +40,7 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
 def trained_detector(spark: SparkSession, root: str, params: FR.ForestParams | None = None) -> FR.DetectorModel:
     """The committed detector for ``root``; trained and committed on first use."""
     params = params or DEFAULT_PARAMS
-    stage = W.workspace_for(spark, root, f"forest-{params.num_trees}-{params.max_depth}") + "/detector"
+    stage = captures_workspace(spark, root, params.key()) + "/detector"
     done = W.committed_run(spark, stage)
     if done is not None:
         return FR.DetectorModel.load(spark, done)
@@ -80,7 +86,8 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def save_load_model(spark: SparkSession, root: str) -> DataFrame:
     """Predictions before saving and after reloading the model in a new session, side by side."""
-    model = trained_detector(spark, root)
+    rows = split_rows(spark, root)
+    model = FR.fit_detector(rows, rows.where(F.col("split") == "train"), DEFAULT_PARAMS)
     folder = W.new_run_folder(W.workspace_for(spark, root) + "/saved_models")
     model.save(spark, folder)
     reloaded = FR.DetectorModel.load(spark.newSession(), folder)

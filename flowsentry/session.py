@@ -67,6 +67,16 @@ def workspace_for(spark: SparkSession, *parts: str) -> str:
     return f"{workspace_root(spark)}/{digest}"
 
 
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file below ``paths`` is added, removed, rewritten or resized.
+
+    Spark lists the files; their contents aren't read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    count, total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
+
+
 def new_run_folder(base: str) -> str:
     return f"{base}/run-{uuid.uuid4().hex[:12]}"
 
@@ -74,8 +84,8 @@ def new_run_folder(base: str) -> str:
 def commit(spark: SparkSession, stage_dir: str, run_dir: str, **info: str) -> None:
     """Mark ``run_dir`` as the committed output of ``stage_dir``.
 
-    The manifest is written in one Spark job after the data; until its
-    ``_SUCCESS`` marker exists the stage counts as not done.
+    The manifest is written in one Spark job after the data; until its row
+    can be read the stage counts as not done.
     """
     row = {"run_dir": run_dir, **{k: str(v) for k, v in info.items()}}
     (spark.createDataFrame([row]).coalesce(1)

@@ -18,6 +18,7 @@ partitions; a RocksDB state store keeps it on disk).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,9 +63,12 @@ def _run_to_table(query_df: DataFrame, out: str, checkpoint: str, mode: str = "a
 
 
 def _empty_or_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; empty if nothing was ever written there.  Other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -100,7 +104,7 @@ def stream_filter_audit(spark: SparkSession, root: str, max_files_per_trigger: i
 
 def distinct_valid_records(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Valid records once each, with their family and capture hour; late copies are dropped."""
-    valid = FAM.map_attack_family(stream.where(R.valid_connection(stream)))
+    valid = FAM.map_attack_family(stream.where(R.valid_condition(stream)))
     return (valid.withWatermark("captured_at", lateness)
             .dropDuplicates(["record_id", "captured_at"])
             .select("record_id", "family",
@@ -124,9 +128,10 @@ def stream_family_counts_by_window(spark: SparkSession, root: str,
 def threshold_alerts(stream: DataFrame, classes: list[str] | None = None) -> DataFrame:
     """Distinct scores whose threshold-rule class is not normal."""
     classes = S.CLASS_ORDER if classes is None else classes
-    scored = stream.where(F.col("probs").isNotNull()).dropDuplicates(["score_id"])
+    scored = stream.where(F.col("probs").isNotNull())
+    # Alerts alone are de-duplicated, so the state holds no score of normal traffic.
     return (scored.withColumn("predicted", R.threshold_class(F.col("probs"), classes))
-            .where(F.col("predicted") != "normal")
+            .where(F.col("predicted") != "normal").dropDuplicates(["score_id"])
             .select("score_id", "record_id", "model_version", "scored_at", "predicted"))
 
 
@@ -145,7 +150,7 @@ def stream_threshold_alerts(spark: SparkSession, root: str, max_files_per_trigge
 
 def score_stream(stream: DataFrame, model) -> DataFrame:
     """One verdict per distinct valid record: the threshold rule over the model's probabilities."""
-    flagged = stream.where(R.valid_connection(stream)).dropDuplicates(["record_id"])
+    flagged = stream.where(R.valid_condition(stream)).dropDuplicates(["record_id"])
     flagged = flagged.select("*", *R.flag_columns(flagged))
     scored = model.predict(flagged)
     return scored.select("record_id", "captured_at",

@@ -76,3 +76,17 @@ def test_split_sizes(spark, sf_small):
     total = got["train"].rows + got["val"].rows
     assert got["val"].rows == math.ceil(0.2 * total)
     assert got["test"].rows == valid_with_family(spark, sf_small, "conn_test").count()
+
+
+def test_split_keeps_copies_of_a_shuffled_table(spark):
+    # Made-up rows: 6,000 copies of one record, shuffled, with partitions that Spark merges at run time.
+    data = [(1, "normal")] * 6000 + [(i, "normal") for i in range(2, 4002)]
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4k")
+    try:
+        df = spark.createDataFrame(data, "record_id long, family string").repartition("record_id")
+        counts = Counter(r.split for r in SMP.stratified_split(df, 0.2).collect())
+    finally:
+        spark.conf.set(size, before)
+    assert counts == {"train": 8000, "val": 2000}
