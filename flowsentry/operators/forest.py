@@ -34,7 +34,6 @@ from flowsentry.functions import rules as R
 from flowsentry.operators import families as FAM
 from flowsentry.operators.assembly import FeatureEncoder
 from flowsentry.operators.scaling import NumericStats
-from flowsentry.session import lineage_cut
 
 
 @dataclass
@@ -195,7 +194,8 @@ def out_of_bag_accuracy(encoder: FeatureEncoder, train_rows: DataFrame, params:
                        "_weight",
                        *[poisson_count(_uniform(params.seed, t, F.col(uid_col))).alias(f"_c{t}")
                          for t in range(params.num_trees)])
-    data = spread(data, uid_col).cache()
+    # The draws come from row ids, so any dealing gives the same bags.
+    data = data.repartition(LEAST_PARTITIONS).cache()
 
     def fit_bag(t: int) -> RandomForestClassificationModel:
         bag = data.where(F.col(f"_c{t}") > 0).withColumn("_weight", F.col("_weight") * F.col(f"_c{t}"))
@@ -228,6 +228,4 @@ def out_of_bag_accuracy(encoder: FeatureEncoder, train_rows: DataFrame, params:
     out = result.select("train_rows", "voted_rows",
                         F.try_divide(F.col("_right").cast("double"), F.col("voted_rows").cast("double"))
                         .alias("oob_accuracy"))
-    out = lineage_cut(out)  # one row, so that the cached training table can go
-    data.unpersist()
     return out
