@@ -8,8 +8,10 @@
 3. In each of two rounds one text leads each band, and every text is checked
    against the most similar leader of its bands by exact weighted Jaccard
    similarity.  Links join texts into classes, so a large group of near copies
-   takes a few comparisons per text.  Then the members of a band that still
-   lie in different classes are all compared.
+   takes a few comparisons per text.
+4. The members of a band that still lie in different classes get sketches of
+   1,024 bits, which tell a similarity of 0.8 from 0.6 almost surely.  Only
+   pairs whose sketches agree leave the join and are checked exactly.
 
 Exact copies are folded into one text before step 3, so a text repeated a
 million times costs one comparison.  Whole texts are read; nothing is capped.
@@ -38,6 +40,8 @@ BANDS, ROWS = 14, 4
 STAR_ROUNDS = 2
 #: Three standard deviations of the similarity that 56 samples estimate; pairs further below aren't compared.
 SAMPLING_ERROR = 0.16
+#: Bits of a sketch, one from each of as many samples, and three and a half standard deviations of their estimate at 0.8.
+SKETCH_BITS, SKETCH_ERROR, EARLY_ERROR = 1024, 0.066, 0.106
 #: A shingle weighs less from this share of the distinct texts on, and from this many at least.
 COMMON_SHARE, COMMON_TEXTS = 0.05, 20
 _COUNTERS = 1 << 17
@@ -155,6 +159,18 @@ def _vectors(docs: DataFrame, common) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, vector binary")
 
 
+def _sketches(docs: DataFrame, common) -> DataFrame:
+    """(doc_id, sketch) with the lowest bit of each of ``SKETCH_BITS`` samples, 64 bits a number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = WeightedSampler(SKETCH_BITS, seed=6)
+        for ids, texts in _texts(batches):
+            bits = [np.packbits((sampler.sample(*_weigh(text, common.value)) & np.uint64(1)).astype(bool)).view(np.int64) for text in texts]
+            yield pa.record_batch([ids, pa.array(bits, pa.list_(pa.int64()))], names=["doc_id", "sketch"])
+
+    return docs.mapInArrow(run, "doc_id long, sketch array<long>")
+
+
 def weighted_jaccard(a: bytes, b: bytes) -> float:
     """Sum of the smaller weights over the sum of the larger ones."""
     parts = []
@@ -188,6 +204,18 @@ def _agreement(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x) / (BANDS * ROWS)
 
 
+def _sketches_agree(a: str, b: str, similarity: float) -> Column:
+    """Whether two sketches suggest ``similarity``: different sets agree in half of their bits.
+
+    The first half of the bits rules out most pairs in compiled code, with a
+    margin of four standard deviations; the rest are compared in full.
+    """
+    half = SKETCH_BITS // 2
+    early = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(half // 64)), F.lit(0))
+    differ = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return (early <= half * (1 - similarity + EARLY_ERROR) / 2) & (differ <= SKETCH_BITS * (1 - similarity + SKETCH_ERROR) / 2)
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row (doc_id, class_id) per document; class_id is the smallest doc_id of its class.
 
@@ -220,11 +248,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         placed = stored(members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
     # Members outside a band's main class meet all members of other classes.
     main = placed.groupBy("band", "key").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(main, ["band", "key"]).where("component != main")
-    rest = (apart.select("band", "key", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("samples").alias("sa"))
-            .join(placed.select("band", "key", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("samples").alias("sb")), ["band", "key"])
-            .where("ca != cb").where(_agreement("sa", "sb") >= similarity - SAMPLING_ERROR)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    open_bands = stored(placed.drop("samples").join(main.select("band", "key", "main"), ["band", "key"]), "open-bands")
+    sketches = stored(_sketches(docs.join(open_bands.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text"), common), "sketches")
+    keys = (open_bands.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("band", "key"))).alias("keys"))
+            .select("doc_id", F.array(*[F.try_element_at("keys", F.lit(k)) for k in range(BANDS)]).alias("keys")))
+    sketched = stored(open_bands.join(sketches.join(keys, "doc_id"), "doc_id"), "sketched")
+    side = lambda n: sketched.select("band", "key", "main", *[F.col(c).alias(c + n) for c in ("doc_id", "component", "sketch", "keys")])
+    # A pair leaves the join once: in the first band that it shares, and in one order.
+    first_shared = F.array_position(F.zip_with("keys1", "keys2", lambda x, y: x == y), True) == F.col("band") + 1
+    rest = (side("1").where("component1 != main").join(side("2").drop("main"), ["band", "key"])
+            .where("component1 != component2 and (component2 = main or doc_id1 < doc_id2)")
+            .where(_sketches_agree("sketch1", "sketch2", similarity)).where(first_shared)
+            .select(F.col("doc_id1").alias("a"), F.col("doc_id2").alias("b")))
     rest = stored(rest, "rest")
     if not rest.isEmpty():
         classes = components(near.union(_verified(rest, docs, common, similarity)))
