@@ -272,9 +272,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose class has one of a smaller doc_id."""
-    others = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each class of near copies, the one with the smallest doc_id.
+
+    Rows are compared each by itself, so of rows that repeat a text one is
+    kept, whether they share a doc_id, differ in it or have none.  Null, empty
+    and blank texts are alike to nothing and all stay.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    ids = numbered.select("_row", F.col("doc_id").cast("long").alias("_id"))
+    first = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row")).alias("first")
+    kept = classes.join(ids, "_row").groupBy("class_id").agg(first).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
