@@ -53,8 +53,10 @@ def _in_stream_order(docs: DataFrame, seed: int) -> DataFrame:
 
     Words before a document are those of the earlier hash buckets of its
     source and the earlier documents of its bucket, so no task holds a source.
+    A column ``_row`` of ``docs`` numbers the rows; without it they get numbers here.
     """
-    sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+    number = F.col("_row") if "_row" in docs.columns else F.monotonically_increasing_id()
+    sized = stored(docs.select(number.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                                F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")), "sizes")
     buckets = max(1, sized.count() // _ROWS_PER_BUCKET)
     hashed = sized.withColumn("order", F.xxhash64("doc_id", F.lit(seed))).withColumn("bucket", F.pmod(F.shiftright("order", 20), F.lit(buckets)))
@@ -123,13 +125,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, one row per pass over a document, with the columns of ``docs``.
 
     A document that the mix takes in part keeps the taken words, joined by
-    blanks.  Documents without an id can't be found again and are left out.
+    blanks.  Rows are told apart by number, so those without a doc_id and
+    those that repeat one are mixed like all others.
     """
-    mix, sizes = mix_sources(docs)
-    taken = (mix.groupBy("row", "doc_id", "pass").agg(F.min("first_word").alias("_first"), F.max("end_word").alias("_end"))
-             .join(sizes.select("row", F.col("size").alias("_size")), "row").drop("row", "pass"))
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    mix, sizes = mix_sources(numbered)
+    taken = (mix.groupBy("row", "pass").agg(F.min("first_word").alias("_first"), F.max("end_word").alias("_end"))
+             .join(sizes.select("row", F.col("size").alias("_size")), "row").select(F.col("row").alias("_row"), "_first", "_end", "_size"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), F.col("_first").cast("int") + 1, (F.col("_end") - F.col("_first")).cast("int")), " ")
-    out = docs.join(taken, "doc_id").withColumn("text", F.when(F.col("_end") - F.col("_first") == F.col("_size"), F.col("text")).otherwise(part))
+    out = numbered.join(taken, "_row").withColumn("text", F.when(F.col("_end") - F.col("_first") == F.col("_size"), F.col("text")).otherwise(part))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
