@@ -3,9 +3,13 @@
 A byte is eight binary decisions.  For each decision the model mixes
 Krichevsky-Trofimov estimates of all context depths, from none to the five
 bytes before; the weight of a depth is how well it explained the training
-texts.  Contexts seen at fewer than one in 2**15 positions are merged into
-their shorter context, so at most 2**15 contexts of a depth exist, however
-large the corpus.  A text ends with a symbol of its own.
+texts.  Every context that a decision was seen in at least twice is in the tree,
+so the tree grows with the corpus; single sightings are merged into their shorter
+context, where they tell how decisions in unknown contexts turn out.  A text ends
+with a symbol of its own.
+
+The tree is a Spark table, weighed depth by depth.  Texts are dealt into chunks;
+each chunk gets the probabilities of just the byte sequences that occur in it.
 
 Word counts come from all training texts too.  Frequent words, of which there
 can only be 2**20, are looked up in every task; counts of the others are joined.
@@ -14,20 +18,23 @@ can only be 2**20, are looked up in every task; counts of the others are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowsentry.llm.store import read, stored
 from flowsentry.llm.text_words import Words, hash_words, pieces
 
 DEPTH = 5
-#: A context is kept if it precedes at least this share of all bytes.
-CONTEXT_SHARE = 1 / (1 << 15)
+#: A decision's context is in the tree if it was seen this often.
+LEAST_SEEN = 2
+#: Bytes of text that are scored together.
+CHUNK_BYTES = 1 << 25
 #: A word is frequent from this share of all tokens on.
 FREQUENT_SHARE = 1 / (1 << 20)
 #: Never occurs in UTF-8: it precedes and ends every text.
@@ -71,6 +78,24 @@ def spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, begins
 
 
+def byte_grams(text: np.ndarray) -> np.ndarray:
+    """Each byte of ``text`` (see ``spaced``) after the first DEPTH, with the DEPTH bytes before it, as one number."""
+    grams = np.zeros(len(text) - DEPTH, dtype=np.uint64)
+    for k in range(DEPTH + 1):
+        np.left_shift(grams, np.uint64(8), out=grams)
+        np.bitwise_or(grams, text[k:len(text) - DEPTH + k], out=grams)
+    return grams
+
+
+def scored_grams(text: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The grams of all texts and their ends, without those of edges that only separate texts."""
+    grams = byte_grams(text)
+    scored = np.ones(len(grams), dtype=bool)
+    for k in range(1, DEPTH):
+        scored[begins[1:] - DEPTH - k] = False
+    return grams[scored]
+
+
 def _with_end(words: Words, d: int) -> np.ndarray:
     return np.append(words.of(d), END_OF_TEXT)
 
@@ -82,15 +107,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in pieces(batch.column("text")):
             words = hash_words(data, offsets)
             words_seen.add(np.concatenate([words.hashes, np.full(len(words), END_OF_TEXT)]))
-            text, begins = spaced(data, offsets)
-            grams = np.zeros(len(text) - DEPTH, dtype=np.uint64)
-            for k in range(DEPTH + 1):
-                np.left_shift(grams, np.uint64(8), out=grams)
-                np.bitwise_or(grams, text[k:len(text) - DEPTH + k], out=grams)
-            scored = np.ones(len(grams), dtype=bool)  # all but the edges that only separate texts
-            for k in range(1, DEPTH):
-                scored[begins[1:] - DEPTH - k] = False
-            grams_seen.add(grams[scored])
+            grams_seen.add(scored_grams(*spaced(data, offsets)))
     for gram, tally in ((False, words_seen), (True, grams_seen)):
         keys, counts = tally.merged()
         for at in range(0, len(keys), 100_000):
@@ -98,118 +115,87 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"gram": pa.array(np.full(len(part), gram)), "key": part.view(np.int64), "n": counts[at:at + 100_000].astype(np.int64)})
 
 
-def _ln_gamma(x: np.ndarray) -> np.ndarray:
+def _ln_gamma(x: Column) -> Column:
     """Logarithm of the gamma function for x > 0, by Stirling's series at x + 8."""
-    low = np.ones_like(x)
-    for k in range(8):
+    low = x
+    for k in range(1, 8):
         low = low * (x + k)
     y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(low)
+    return (y - 0.5) * F.ln(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) - F.ln(low)
 
 
-def _bits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 binary decisions of each row of 256 byte counts; decision 0 is unused."""
-    sums = np.zeros((len(counts), 512))
-    sums[:, 256:] = counts
-    for k in range(7, -1, -1):
-        level = slice(1 << k, 2 << k)
-        sums[:, level] = sums[:, 2 << k:4 << k].reshape(len(counts), -1, 2).sum(2)
-    pairs = sums.reshape(len(counts), 256, 2)
-    return pairs[:, :, 0], pairs[:, :, 1]
+def _evidence(zeros: str, ones: str) -> Column:
+    """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
+    a, b = F.col(zeros).cast("double"), F.col(ones).cast("double")
+    return F.when(a + b == 0, 0.0).otherwise(_ln_gamma(a + 0.5) + _ln_gamma(b + 0.5) - 1.1447298858494002 - _ln_gamma(a + b + 1))
 
 
-def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return _ln_gamma(zeros + 0.5) + _ln_gamma(ones + 0.5) - 1.1447298858494002 - _ln_gamma(zeros + ones + 1)
+def _decisions(grams: DataFrame) -> DataFrame:
+    """``grams`` (key) with a row per binary decision of the last byte: context, node and bit."""
+    byte = F.col("key").bitwiseAND(F.lit(255)).cast("int")
+    return (grams.withColumn("byte", byte).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(7))))
+            .withColumns({"context": F.shiftright("key", 8), "node": F.expr("shiftleft(1, k) | shiftright(byte, 8 - k)"), "bit": F.expr("shiftright(byte, 7 - k) & 1")}).drop("byte", "k"))
 
 
-@dataclass
-class ContextTree:
-    """``log10[node, byte]``, and ``child[node, byte before]`` to find a position's node.
+def _weighed(level: DataFrame, deepest: bool) -> DataFrame:
+    """Add to a depth's decisions how well they explain their data, and what they add to a prediction.
 
-    Nodes from len(log10) on repeat the first ones and lead to themselves:
-    a position goes there when its next longer context isn't in the tree.
+    ``own`` is the estimate of a one times the weight of this depth, ``open`` the
+    weight of longer contexts, and ``unknown`` the estimate if the longer context
+    isn't in the tree.
     """
-
-    child: np.ndarray
-    log10: np.ndarray
-
-    def score(self, text: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """log10 probability of each text in ``text`` (see ``spaced``), its end included."""
-        node = np.zeros(len(text) - DEPTH, dtype=np.int64)
-        for k in range(1, DEPTH + 1):
-            np.multiply(node, 256, out=node)
-            np.add(node, text[DEPTH - k:len(text) - k], out=node)
-            node = np.take(self.child, node)
-            node = node.astype(np.int64)
-        n = len(self.log10)
-        node[node >= n] -= n
-        each = np.take(self.log10, node * 256 + text[DEPTH:])
-        total = np.concatenate(([0.0], np.cumsum(each, dtype=np.float64)))
-        return total[begins - DEPTH + sizes + 1] - total[begins - DEPTH]
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weigh the tree; ``levels[d]`` has the sorted contexts of d bytes and their rows of 256 byte counts."""
-    first = np.cumsum([0] + [len(keys) for keys, _ in levels])
-    parents = [np.searchsorted(levels[d - 1][0], keys & ((1 << 8 * (d - 1)) - 1)) if d else None for d, (keys, _) in enumerate(levels)]
-    own, rest, stay = [], [], [None] * len(levels)
-    for d, (keys, counts) in enumerate(levels):
-        left = counts.astype(float)
-        if d + 1 < len(levels):
-            np.subtract.at(left, parents[d + 1], levels[d + 1][1])
-        own.append(_bits(counts))
-        rest.append(_bits(left))
-    below = None
-    for d in range(len(levels) - 1, -1, -1):
-        alone = _evidence(*own[d])
-        if d == len(levels) - 1:
-            weighted, stay[d] = alone, np.ones_like(alone)
-        else:
-            deeper = _evidence(*rest[d])
-            np.add.at(deeper, parents[d + 1], below)
-            weighted = np.logaddexp(alone, deeper) - np.log(2)
-            stay[d] = np.exp(alone - np.log(2) - weighted)
-        below = weighted
-    nodes = int(first[-1])
-    child = np.repeat(np.arange(nodes, 2 * nodes, dtype=np.int32), 256).reshape(nodes, 256)
-    log10 = np.empty((nodes, 256), dtype=np.float32)
-    estimate = lambda zeros, ones: (ones + 0.5) / (zeros + ones + 1)
-    mixed = open_ = None
-    for d, (keys, _) in enumerate(levels):
-        reach = open_[parents[d]] if d else 1.0
-        mixed = (mixed[parents[d]] if d else 0.0) + reach * stay[d] * estimate(*own[d])
-        open_ = reach * (1 - stay[d])
-        one = np.clip(mixed + open_ * estimate(*rest[d]), 1e-12, 1 - 1e-12)
-        logs = np.zeros((len(keys), 1))
-        for k in range(8):
-            p = one[:, 1 << k:2 << k]
-            logs = np.stack([logs + np.log10(1 - p), logs + np.log10(p)], axis=2).reshape(len(keys), -1)
-        log10[first[d]:first[d + 1]] = logs
-        if d:
-            child[first[d - 1] + parents[d], keys >> 8 * (d - 1)] = np.arange(first[d], first[d + 1])
-    ends = np.repeat(np.arange(nodes, 2 * nodes, dtype=np.int32), 256).reshape(nodes, 256)
-    return ContextTree(np.concatenate([child, ends]), log10)
-
-
-def fit_tree(grams: DataFrame) -> ContextTree:
-    """Build the tree from counts (key, n) of bytes with the bytes before them."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    depths = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))
-    by_depth = (grams.withColumn("depth", depths).withColumn("context", F.expr("shiftright(key, 8) & (shiftleft(1L, 8 * depth) - 1)"))
-                .groupBy("depth", "context", F.expr("cast(key & 255 as int)").alias("byte")).agg(F.sum("n").alias("n")))
-    by_depth = stored(by_depth, "contexts")
-    kept = by_depth.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * CONTEXT_SHARE).drop("all")
-    rows = by_depth.join(kept, ["depth", "context"]).toArrow()
-    depth, context, byte, n = (rows[c].to_numpy() for c in ("depth", "context", "byte", "n"))
-    levels = []
-    for d in range(DEPTH + 1):
-        of = depth == d
-        keys = np.unique(context[of]) if d else np.zeros(1, np.int64)
-        counts = np.zeros((len(keys), 256))
-        counts[np.searchsorted(keys, context[of]), byte[of]] = n[of]
-        levels.append((keys, counts))
-    return build_tree([level for level in levels if len(level[0])])
+    alone = _evidence("zeros", "ones")
+    deeper = alone if deepest else _evidence("rest_zeros", "rest_ones") + F.col("below")
+    estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+    level = level.withColumns({"alone": alone, "deeper": deeper}).withColumn("gain", F.col("deeper") - F.col("alone"))
+    weight = F.lit(1.0) if deepest else 1 / (1 + F.exp("gain"))
+    evidence = F.col("alone") if deepest else F.greatest("alone", "deeper") + F.log1p(F.exp(-F.abs("gain"))) - F.lit(0.6931471805599453)
+    return level.select("context", "node", "zeros", "ones", (F.col("zeros") + F.col("ones") >= LEAST_SEEN).alias("kept"), evidence.alias("evidence"), (weight * estimate).alias("own"),
+                        (F.lit(0.0) if deepest else 1 / (1 + F.exp(-F.col("gain")))).alias("open"),
+                        (F.lit(0.5) if deepest else (F.col("rest_ones") + estimate) / (F.col("rest_zeros") + F.col("rest_ones") + 1)).alias("unknown"))
+
+
+def gram_scores(grams: DataFrame, asked: DataFrame) -> DataFrame:
+    """(key, log10): probability of the last byte of each of the ``asked`` grams (key) after the bytes before it.
+
+    ``grams`` (key, n) are the training counts.  Asked grams join the tree with
+    a count of 0, so that each finds its own row at every depth.
+    """
+    asked = stored(asked.select("key").distinct(), "asked-grams")
+    counted = _decisions(grams.select("key", "n").union(asked.select("key", F.lit(0).cast("long"))))
+    level = counted.groupBy("context", "node").agg(F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"), F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
+    levels = [stored(_weighed(level, deepest=True), "context-level")]
+    for depth in range(DEPTH - 1, -1, -1):
+        rest = lambda c: F.sum(F.when(F.col("kept"), 0).otherwise(F.col(c))).alias(f"rest_{c}")
+        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
+        level = levels[0].groupBy(shorter, "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), rest("zeros"), rest("ones"), F.sum(F.when(F.col("kept"), F.col("evidence")).otherwise(0.0)).alias("below"))
+        levels.insert(0, stored(_weighed(level, deepest=False), "context-level"))
+    # From the shortest context on: what the depths so far predict, the weight left to longer ones, and the whole prediction.
+    found = levels[0].select("context", "node", F.col("own").alias("mixed"), F.col("open").alias("left"), (F.col("own") + F.col("open") * F.col("unknown")).alias("one"))
+    for depth in range(1, DEPTH + 1):
+        before = found.select(F.col("context").alias("shorter"), "node", "mixed", "left", "one")
+        joined = levels[depth].withColumn("shorter", F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))).join(before, ["shorter", "node"])
+        mixed, left = F.col("mixed") + F.col("left") * F.col("own"), F.col("left") * F.col("open")
+        found = joined.select("context", "node", mixed.alias("mixed"), left.alias("left"), F.when(F.col("kept"), mixed + left * F.col("unknown")).otherwise(F.col("one")).alias("one"))
+    one = F.least(F.greatest("one", F.lit(1e-12)), F.lit(1 - 1e-12))
+    return (_decisions(asked).join(found.select("context", "node", one.alias("one")), ["context", "node"])
+            .groupBy("key").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("log10")))
+
+
+def _score_chunk(texts: pa.Table, scores: pa.Table) -> pa.Table:
+    """log10 probability of each text of a chunk, its end included."""
+    keys, logs = scores["key"].to_numpy().view(np.uint64), scores["log10"].to_numpy()
+    order = np.argsort(keys)
+    keys, logs = keys[order], logs[order]
+    rows, found = [], []
+    for batch in texts.to_batches():
+        for at, data, offsets in pieces(batch.column("text")):
+            text, begins = spaced(data, offsets)
+            each = logs[np.minimum(np.searchsorted(keys, byte_grams(text)), len(keys) - 1)]
+            total = np.concatenate(([0.0], np.cumsum(each)))
+            found.append(total[begins - DEPTH + np.diff(offsets) + 1] - total[begins - DEPTH])
+            rows.append(batch.column("_row").slice(at, len(begins)).to_numpy())
+    return pa.table({"_row": np.concatenate(rows), "score": np.concatenate(found)})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -229,14 +215,23 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = words.where(F.col("n") >= max(train_tokens * FREQUENT_SHARE, 1)).toArrow()
     keys, seen = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((keys[order], np.log10(seen[order] + 1.0), fit_tree(counts.where("gram").select("key", "n"))))
+    shared = spark.sparkContext.broadcast((keys[order], np.log10(seen[order] + 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, tree = shared.value
+        known, logs = shared.value
+        chunk, held, grams = TaskContext.get().partitionId() << 32, 0, Tally()
+
+        def chunk_grams() -> Iterator[pa.RecordBatch]:
+            keys = grams.merged()[0].view(np.int64)
+            for at in range(0, len(keys), 100_000):
+                part = pa.array([keys[at:at + 100_000]], pa.list_(pa.int64()))
+                yield pa.record_batch([part if f.name == "grams" else pa.array([chunk]) if f.name == "chunk" else pa.nulls(1, f.type) for f in arrow], names=arrow.names)
+
         for batch in batches:
             for at, data, offsets in pieces(batch.column("text")):
                 hashed = hash_words(data, offsets)
-                spread, begins = spaced(data, offsets)
+                grams.add(scored_grams(*spaced(data, offsets)))
+                held += len(data)
                 rows = []
                 for d in range(len(hashed)):
                     own = _with_end(hashed, d)
@@ -245,17 +240,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     rare, times = np.unique(own[~hit], return_counts=True)
                     rows.append((len(own), int(hit.sum()), float(logs[place[hit]].sum()), rare.view(np.int64), times))
                 n, hits, found, rare, times = zip(*rows)
-                yield pa.record_batch([batch.column("row").slice(at, len(n)), pa.array(n, pa.int64()), pa.array(hits, pa.int64()), pa.array(found, pa.float64()), pa.array(tree.score(spread, begins, np.diff(offsets))),
-                                       pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))], names=["row", "n_tokens", "hits", "found", "score", "rare", "times"])
+                size = len(n)
+                yield pa.record_batch([batch.column("row").slice(at, size), batch.column("text").slice(at, size), pa.array(np.full(size, chunk)), pa.nulls(size, pa.list_(pa.int64())), pa.array(n, pa.int64()), pa.array(hits, pa.int64()),
+                                       pa.array(found, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))], names=arrow.names)
+                if held >= CHUNK_BYTES:
+                    yield from chunk_grams()
+                    chunk, held, grams = chunk + 1, 0, Tally()
+        yield from chunk_grams()
 
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others, F.monotonically_increasing_id().alias("_row")).alias("row"), text)
-    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL("n_tokens long, hits long, found double, score double, rare array<long>, times array<long>")])
-    numbered = stored(rows.mapInArrow(score, schema), "scored")
-    rare = (numbered.select(F.col("row._row").alias("_row"), F.explode(F.arrays_zip("rare", "times")).alias("w")).select("_row", F.col("w.rare").alias("key"), F.col("w.times").alias("times"))
+    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), *T.StructType.fromDDL("text string, chunk long, grams array<long>, n_tokens long, hits long, found double, rare array<long>, times array<long>")])
+    arrow = to_arrow_schema(schema)
+    scored = stored(rows.mapInArrow(score, schema), "scored")
+    numbered = scored.where("grams is null").withColumn("_row", F.col("row._row"))
+    asked = scored.where("grams is not null").select("chunk", F.explode("grams").alias("key"))
+    logs = asked.join(gram_scores(counts.where("gram"), asked), "key").select(F.col("chunk").alias("of_chunk"), "key", "log10")
+    scores = numbered.select("chunk", "_row", "text").groupBy("chunk").cogroup(logs.groupBy("of_chunk")).applyInArrow(_score_chunk, "_row long, score double")
+    rare = (numbered.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("_row", F.col("w.rare").alias("key"), F.col("w.times").alias("times"))
             .join(words, "key").groupBy("_row").agg(F.sum("times").alias("more_hits"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
     smooth = F.log10(F.lit(float(train_tokens + distinct + 1)))
-    return (numbered.withColumn("_row", F.col("row._row")).join(rare, "_row", "left")
+    return (numbered.drop("text", "grams").join(scores, "_row").join(rare, "_row", "left")
             .select(*[F.col("row")[c].alias(c) for c in others], "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
                     (F.col("found") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * smooth).alias("base_score"), "score"))
 
