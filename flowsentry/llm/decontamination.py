@@ -91,7 +91,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
                    .where("item_id is not null").dropDuplicates(["item_id", "text"])
                    .mapInArrow(_item_windows, "item_id long, item_words long, windows array<long>"), "benchmark-windows")
-    seeds = items.select("item_id", F.explode("windows").alias("seed")).distinct()
+    seeds = items.select("item_id", F.explode("windows").alias("seed")).groupBy("item_id", "seed").agg(F.count("*").alias("places"))
     # Which of 2**24 slots hold a seed: 64 slots in each of at most 2**18 words.
     slot = F.shiftrightunsigned("seed", 64 - _FILTER_BITS)
     filled = np.zeros(1 << (_FILTER_BITS - 6), dtype=np.int64)
@@ -116,9 +116,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = C
                                            pa.array([r[2] for r in rows], pa.list_(pa.int64()))], names=["doc_id", "at", "seeds"])
 
     found = stored(docs.mapInArrow(seeded, "doc_id long, at array<int>, seeds array<long>"), "seeded-documents")
-    # Tiles of n words hold n - 4 seeds, so k different seeds cover 5 k words at most.
+    # A tile of n words begins n - 4 of the item's windows, so k shared windows cover 5 k words at most.
     pairs = (found.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
-             .groupBy("doc_id", "item_id").agg(F.countDistinct("seed").alias("shared")))
+             .groupBy("doc_id", "item_id").agg(F.sum("places").alias("shared")))
 
     @F.pandas_udf("array<int>")
     def tile_lengths(item: pd.Series, at: pd.Series, windows: pd.Series) -> pd.Series:
