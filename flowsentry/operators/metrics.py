@@ -8,7 +8,7 @@ more than once.  Undefined ratios are 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,7 +45,8 @@ def per_class_counts(cell_table: DataFrame) -> DataFrame:
                 (F.col("_total") - F.col("row_n") - F.col("col_n") + F.col("tp")).cast("long").alias("tn"))
 
 
-def _ratio(num, den):
+def ratio(num: Column, den: Column) -> Column:
+    """num / den, 0 where undefined."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
@@ -87,11 +88,11 @@ def confusion_matrix_wide(cell_table: DataFrame, classes: list[str]) -> DataFram
 def classification_report(cell_table: DataFrame) -> DataFrame:
     """Per class: precision, recall, f1 (0 where undefined) and support."""
     c = per_class_counts(cell_table)
-    precision = _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
-    recall = _ratio(F.col("tp"), F.col("tp") + F.col("fn"))
+    precision = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = ratio(F.col("tp"), F.col("tp") + F.col("fn"))
     out = c.select("class", precision.alias("precision"), recall.alias("recall"),
                    (F.col("tp") + F.col("fn")).cast("long").alias("support"))
-    f1 = _ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+    f1 = ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     return out.select("class", "precision", "recall", f1.alias("f1"), "support")
 
 
@@ -103,7 +104,7 @@ def report_averages(report: DataFrame) -> DataFrame:
                        total.cast("long").alias("support"))
 
     def wmean(c):
-        return _ratio(F.sum(F.col(c) * F.col("support")), total)
+        return ratio(F.sum(F.col(c) * F.col("support")), total)
 
     weighted = report.agg(F.lit("weighted").alias("average"), wmean("precision").alias("precision"),
                           wmean("recall").alias("recall"), wmean("f1").alias("f1"),
@@ -113,12 +114,12 @@ def report_averages(report: DataFrame) -> DataFrame:
 
 def detection_rate(cell_table: DataFrame) -> DataFrame:
     c = per_class_counts(cell_table)
-    return c.select("class", "tp", "fn", _ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("detection_rate"))
+    return c.select("class", "tp", "fn", ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("detection_rate"))
 
 
 def false_alarm_rate(cell_table: DataFrame) -> DataFrame:
     c = per_class_counts(cell_table)
-    return c.select("class", "fp", "tn", _ratio(F.col("fp"), F.col("fp") + F.col("tn")).alias("false_alarm_rate"))
+    return c.select("class", "fp", "tn", ratio(F.col("fp"), F.col("fp") + F.col("tn")).alias("false_alarm_rate"))
 
 
 def detection_report(cell_table: DataFrame) -> DataFrame:
@@ -126,6 +127,6 @@ def detection_report(cell_table: DataFrame) -> DataFrame:
     c = per_class_counts(cell_table)
     return c.select("class",
                     (F.col("tp") + F.col("fn")).cast("long").alias("support"),
-                    _ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("detection_rate"),
-                    _ratio(F.col("fp"), F.col("fp") + F.col("tn")).alias("false_alarm_rate")) \
+                    ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("detection_rate"),
+                    ratio(F.col("fp"), F.col("fp") + F.col("tn")).alias("false_alarm_rate")) \
         .orderBy("class")

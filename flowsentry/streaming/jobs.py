@@ -146,6 +146,52 @@ def stream_threshold_alerts(spark: SparkSession, root: str, max_files_per_trigge
         T.StructField("predicted", T.StringType())]))
 
 
+# ---------------------------------------------------------------- accuracy
+
+#: A score counts if it was made within this time after the connection ended.
+SCORED_WITHIN = "168 hours"
+
+
+def scored_pairs(scores: DataFrame, connections: DataFrame, lateness: str = LATENESS, within: str = SCORED_WITHIN) -> DataFrame:
+    """(model_version, scored_day, correct) for every score that meets its valid connection.
+
+    Either side may come first.  Copies are dropped, and rows wait for their
+    partner only until the watermark shows that none can come any more:
+    connections for ``within`` after capture, scores until older connections
+    are no longer expected.
+    """
+    verdicts = (scores.where(F.col("probs").isNotNull()).withWatermark("scored_at", lateness).dropDuplicates(["score_id", "scored_at"])
+                .select(F.col("record_id").alias("scored_record"), "model_version", "scored_at", R.threshold_class(F.col("probs"), S.CLASS_ORDER).alias("predicted")))
+    labelled = (FAM.map_attack_family(connections.where(R.valid_condition(connections))).withWatermark("captured_at", lateness)
+                .dropDuplicates(["record_id", "captured_at"]).select("record_id", "captured_at", "family"))
+    in_time = (F.col("scored_at") >= F.col("captured_at")) & (F.col("scored_at") <= F.col("captured_at") + F.expr(f"INTERVAL '{within}'"))
+    return (verdicts.join(labelled, (F.col("scored_record") == F.col("record_id")) & in_time)
+            .select("model_version", F.to_date("scored_at").alias("scored_day"), (F.col("predicted") == F.col("family")).alias("correct")))
+
+
+def stream_detector_accuracy(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accuracy per detector version and day of scoring, over scores and connections read as streams.
+
+    Each micro-batch writes its new pairs as counts, a few rows per version and
+    day, into a folder of its own.  A batch that is run again after a stop
+    replaces its folder, so no pair is lost or counted twice, and the result is
+    a sum over small tables.
+    """
+    base = _stream_dir(spark, root, "detector_accuracy")
+    counts = T.StructType([T.StructField("model_version", T.StringType()), T.StructField("scored_day", T.DateType()),
+                           T.StructField("pairs", T.LongType()), T.StructField("correct", T.LongType())])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("model_version", "scored_day").agg(F.count(F.lit(1)).alias("pairs"), F.count_if("correct").alias("correct"))
+         .write.mode("overwrite").parquet(f"{base}/counts/batch={batch_id}"))
+
+    scores, connections = (read_stream(spark, root, name, max_files_per_trigger) for name in ("detector_scores", "conn_test"))
+    (scored_pairs(scores, connections).writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(write_batch)
+     .trigger(availableNow=True).start().awaitTermination())
+    return (_empty_or_read(spark, f"{base}/counts", counts).groupBy("model_version", "scored_day")
+            .agg(F.sum("pairs").alias("pairs"), F.sum("correct").alias("correct")).withColumn("accuracy", F.col("correct") / F.col("pairs")))
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_stream(stream: DataFrame, model) -> DataFrame:
@@ -161,8 +207,10 @@ def stream_score_connections(spark: SparkSession, root: str, max_files_per_trigg
     """Verdicts for conn_test read as a stream, scored by the committed forest of the training job."""
     from flowsentry.operators.forest import DetectorModel
     from flowsentry.plans.jobs import train_stage
-    model = DetectorModel.load(spark, f"{train_stage(spark, root)}/model")
-    base = _stream_dir(spark, root, "score_connections")
+    trained = train_stage(spark, root)
+    model = DetectorModel.load(spark, f"{trained}/model")
+    # Verdicts of another model stay apart: a new one scores the stream from its beginning.
+    base = _stream_dir(spark, root, "score_connections/" + trained.rsplit("/", 1)[1])
     stream = read_stream(spark, root, "conn_test", max_files_per_trigger)
     _run_to_table(score_stream(stream, model), f"{base}/verdicts", f"{base}/checkpoint")
     return _empty_or_read(spark, f"{base}/verdicts", T.StructType([
@@ -219,6 +267,20 @@ WHERE predicted <> 'normal'
 STREAM_THRESHOLD_ALERTS_SQL = _alerts_sql()
 
 
+def _accuracy_sql() -> str:
+    from flowsentry.plans import sqltext as Q
+    return f"""
+WITH s AS (SELECT DISTINCT score_id, record_id, model_version, scored_at, {Q.cascade_case()} AS predicted FROM detector_scores WHERE probs IS NOT NULL),
+     r AS (SELECT DISTINCT record_id, captured_at, {Q.family_case()} AS family FROM conn_test WHERE {Q.VALID})
+SELECT model_version, CAST(scored_at AS DATE) AS scored_day, count(*)::BIGINT AS pairs, count(*) FILTER (WHERE predicted = family)::BIGINT AS correct,
+       (count(*) FILTER (WHERE predicted = family))::DOUBLE / count(*) AS accuracy
+FROM s JOIN r USING (record_id) WHERE scored_at BETWEEN captured_at AND captured_at + INTERVAL 168 HOUR GROUP BY ALL
+"""
+
+
+STREAM_DETECTOR_ACCURACY_SQL = _accuracy_sql()
+
+
 def _ingest_sql() -> str:
     from flowsentry.plans.ingest import PARSE_CAPTURE_LINES_SQL
     return PARSE_CAPTURE_LINES_SQL

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from flowsentry.streaming import jobs as SJ
 from flowsentry.plans import detector as D
 from flowsentry.plans import jobs as J
+from flowsentry.sources.tables import TABLE_SCHEMAS
 
 from conftest import assert_same_rows
 
@@ -49,6 +53,7 @@ def test_streams_match_batch_over_micro_batches(spark, sf_small, stream_root):
         (SJ.stream_family_counts_by_window, SJ.STREAM_FAMILY_COUNTS_BY_WINDOW_SQL),
         (SJ.stream_threshold_alerts, SJ.STREAM_THRESHOLD_ALERTS_SQL),
         (SJ.stream_ingest_capture_lines, SJ.STREAM_INGEST_CAPTURE_LINES_SQL),
+        (SJ.stream_detector_accuracy, SJ.STREAM_DETECTOR_ACCURACY_SQL),
     ]
     for job, sql in cases:
         out = job(spark, stream_root, max_files_per_trigger=1)
@@ -87,3 +92,44 @@ def test_stream_scoring_equals_batch(spark, sf_small, stream_root):
         .select("record_id", R.threshold_class(F.col("probs"), model.classes).alias("p")).distinct()
     want = {r.record_id: r.p for r in batch.collect()}
     assert all(want[r.record_id] == r.predicted for r in rows)
+
+
+def test_accuracy_after_a_stop(spark, sf_small, stream_root, monkeypatch):
+    """Files arrive between runs, and a run dies after writing a batch but before the batch is committed."""
+    _chunked_copy(spark, sf_small, "conn_test", "received_at", 3, stream_root, upto=1)
+    _chunked_copy(spark, sf_small, "detector_scores", "scored_at", 3, stream_root, upto=2)
+    first = SJ.stream_detector_accuracy(spark, stream_root).collect()
+    assert first and first == SJ.stream_detector_accuracy(spark, stream_root).collect()
+    _chunked_copy(spark, sf_small, "conn_test", "received_at", 3, stream_root, start=2)
+    _chunked_copy(spark, sf_small, "detector_scores", "scored_at", 3, stream_root, start=3)
+    start = DataStreamWriter.foreachBatch
+
+    def dies_after_writing(self, write):
+        def once(batch, batch_id):
+            write(batch, batch_id)
+            raise RuntimeError("stopped")
+        return start(self, once)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataStreamWriter, "foreachBatch", dies_after_writing)
+        with pytest.raises(StreamingQueryException):
+            SJ.stream_detector_accuracy(spark, stream_root)
+    assert_same_rows(SJ.stream_detector_accuracy(spark, stream_root), SJ.STREAM_DETECTOR_ACCURACY_SQL, sf_small)
+
+
+def test_old_rows_leave_the_state(spark, tmp_path):
+    """Made-up records a week apart: once later ones have come, the earlier ones no longer wait for scores."""
+    base = dt.datetime(2026, 3, 1)
+    for day in range(0, 60, 10):
+        at = base + dt.timedelta(days=day)
+        conn = {"record_id": day, "captured_at": at, "received_at": at, "protocol_type": "tcp", "src_bytes": 1, "dst_bytes": 1, "label": "normal."}
+        score = {"score_id": day, "record_id": day, "model_version": "m", "scored_at": at + dt.timedelta(hours=1), "probs": [0.0, 0.0, 0.0, 0.0, 1.0, 0.0]}
+        for name, row in (("conn_test", conn), ("detector_scores", score)):
+            fields = TABLE_SCHEMAS[name]
+            spark.createDataFrame([tuple(row.get(f.name) for f in fields)], fields).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet/day={day:02d}")
+    streams = [SJ.read_stream(spark, str(tmp_path), name, 1) for name in ("detector_scores", "conn_test")]
+    query = SJ.scored_pairs(*streams).writeStream.format("memory").queryName("pairs_seen").option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("pairs_seen").count() == 6
+    held = [sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress]
+    assert held[-1] <= 8 < 4 * 6
