@@ -68,6 +68,28 @@ class FeatureEncoder:
         """``df`` and its feature array column (see ``array``)."""
         return df, self.array(df, minmax, fill)
 
+    def fill_values(self) -> list[float | None]:
+        """What the median of each numeric input becomes in the z-score and the min-max block."""
+        st = self.stats
+        medians = [self.medians.get(f) for f in self.numeric]
+        z = [None if m is None else (m - mean) / (sd or 1.0) for m, mean, sd in zip(medians, st.mean, st.sd)]
+        mm = [None if m is None else 0.0 if lo == hi else (m - lo) / (hi - lo) for m, lo, hi in zip(medians, st.min, st.max)]
+        return z + mm
+
+    def model_features(self, features: Column, training_range: Column | None = None) -> Column:
+        """A stored feature array as the model takes it: missing values filled with the training median.
+
+        ``training_range``, where not null, replaces the min-max block of rows
+        that were scaled by a range of their own.
+        """
+        n = len(self.numeric)
+        minmax = F.slice(features, n + 1, n)
+        if training_range is not None:
+            minmax = F.coalesce(training_range, minmax)
+        fill = F.array(*[F.lit(v).cast("double") for v in self.fill_values()])
+        return F.concat(F.zip_with(F.concat(F.slice(features, 1, n), minmax), fill, lambda x, m: F.coalesce(x, m)),
+                        F.slice(features, 2 * n + 1, self.vocab.size()))
+
     # Persistence: small tables written next to the model, read back with Spark.
     def save(self, spark: SparkSession, path: str) -> None:
         SC.stats_as_dataframe(spark, self.stats).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")

@@ -24,6 +24,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,13 +73,14 @@ class ForestParams:
 PARTITION_ROWS, LEAST_PARTITIONS = 100_000, 8
 
 
-def spread(df: DataFrame, id_col: str = "record_id") -> DataFrame:
+def spread(df: DataFrame, ids: list[str] | None = None) -> DataFrame:
     """Deal a training table into partitions by its rows' ids, each in a fixed order.
 
     The same rows and seed then give the same trees whatever the cores or files.
     """
+    ids = ids or ["record_id"]
     partitions = max(LEAST_PARTITIONS, -(-df.count() // PARTITION_ROWS))
-    return df.repartition(partitions, id_col).sortWithinPartitions(id_col)
+    return df.repartition(partitions, *ids).sortWithinPartitions(*ids)
 
 
 def training_weights(df: DataFrame, family_col: str = "family") -> DataFrame:
@@ -87,7 +89,8 @@ def training_weights(df: DataFrame, family_col: str = "family") -> DataFrame:
         .drop("cost_weight")
 
 
-def _label(classes: list[str], family_col: str = "family") -> Column:
+def label_index(classes: list[str], family_col: str = "family") -> Column:
+    """The family's place in ``classes``, as MLlib takes labels."""
     names = F.array(*[F.lit(c) for c in classes])
     return (F.array_position(names, F.col(family_col)) - 1).cast("double")
 
@@ -138,22 +141,6 @@ class DetectorModel:
         return DetectorModel(encoder, classes, forest)
 
 
-def fit_detector(fit_rows: DataFrame, train_rows: DataFrame, params: ForestParams | None = None,
-                 encoder: FeatureEncoder | None = None) -> DetectorModel:
-    """Fit the encoder on ``fit_rows`` and the weighted forest on ``train_rows``.
-
-    Both frames carry the record fields, the four flags and ``family``.
-    """
-    params = params or ForestParams()
-    encoder = encoder or FeatureEncoder.fit(fit_rows)
-    classes = sorted(r["family"] for r in train_rows.select("family").distinct().collect())
-    weighted = spread(training_weights(train_rows))
-    base, arr = encoder.features(weighted, fill=True)
-    data = base.select(array_to_vector(arr).alias("_vec"), _label(classes).alias("_label"), "_weight")
-    forest = params.estimator().fit(data)
-    return DetectorModel(encoder, classes, forest)
-
-
 def poisson_count(u: Column, max_k: int = 12) -> Column:
     """Poisson(1) draw from a uniform u in [0, 1) by inverting the CDF."""
     cdf, term = 0.0, math.exp(-1.0)
@@ -174,28 +161,23 @@ def _scaled_by(w: Column):
     return f
 
 
-def _uniform(seed: int, tree: int, uid: Column) -> Column:
-    h = F.xxhash64(F.lit(seed), F.lit(tree), uid)
+def _uniform(seed: int, tree: int, ids: list[str]) -> Column:
+    h = F.xxhash64(F.lit(seed), F.lit(tree), *ids)
     return (F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53)))
 
 
-def out_of_bag_accuracy(encoder: FeatureEncoder, train_rows: DataFrame, params: ForestParams | None = None,
-                        uid_col: str = "_uid") -> DataFrame:
+def out_of_bag_accuracy(train_rows: DataFrame, params: ForestParams, ids: list[str]) -> DataFrame:
     """One row: train_rows, voted_rows and oob_accuracy of a bagged ensemble of ``num_trees`` trees.
 
-    ``train_rows`` must carry a stable per-row id ``uid_col`` (copies of a
-    record are separate rows with separate ids).
+    ``train_rows`` has ``_vec`` and family; the columns ``ids`` tell its rows
+    apart, copies of a record included.
     """
-    params = params or ForestParams()
+    spark = train_rows.sparkSession
     classes = sorted(r["family"] for r in train_rows.select("family").distinct().collect())
-    weighted = training_weights(train_rows)
-    base, arr = encoder.features(weighted, fill=True)
-    data = base.select(uid_col, "family", array_to_vector(arr).alias("_vec"), _label(classes).alias("_label"),
-                       "_weight",
-                       *[poisson_count(_uniform(params.seed, t, F.col(uid_col))).alias(f"_c{t}")
-                         for t in range(params.num_trees)])
-    # The draws come from row ids, so any dealing gives the same bags.
-    data = data.repartition(LEAST_PARTITIONS).cache()
+    data = training_weights(train_rows).select(
+        *ids, "family", "_vec", label_index(classes).alias("_label"), "_weight",
+        *[poisson_count(_uniform(params.seed, t, ids)).alias(f"_c{t}") for t in range(params.num_trees)])
+    data = spread(data, ids).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit_bag(t: int) -> RandomForestClassificationModel:
         bag = data.where(F.col(f"_c{t}") > 0).withColumn("_weight", F.col("_weight") * F.col(f"_c{t}"))
@@ -228,4 +210,7 @@ def out_of_bag_accuracy(encoder: FeatureEncoder, train_rows: DataFrame, params:
     out = result.select("train_rows", "voted_rows",
                         F.try_divide(F.col("_right").cast("double"), F.col("voted_rows").cast("double"))
                         .alias("oob_accuracy"))
-    return out
+    # One row, fetched here so that the bags can leave the executors' memory.
+    row = out.first()
+    data.unpersist()
+    return spark.createDataFrame([row], out.schema)

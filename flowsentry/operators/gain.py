@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flowsentry import schema as S
 from flowsentry.operators import scaling as SC
+from flowsentry.session import lineage_cut
 
 EPS = S.ENTROPY_EPSILON
 
@@ -40,6 +41,24 @@ def contingency(df: DataFrame, features: list[str], medians: dict[str, float | N
         *[F.count_if(F.col("_fam") == c).alias(f"n_{i}") for i, c in enumerate(classes)])
 
 
+def filled_contingency(df: DataFrame, features: list[str], extra_keys: list[str] | None = None) -> tuple[DataFrame, dict[str, float | None]]:
+    """The contingency table with missing values counted at the feature's median, and the medians.
+
+    The rows are read once: missing values are a group of their own at first,
+    the medians come from the table's counts, and the group then joins that of
+    the median.
+    """
+    extra_keys = extra_keys or []
+    table = lineage_cut(contingency(df, features, {}, extra_keys=extra_keys))
+    counts = [c for c in table.columns if c.startswith("n_")]
+    per_value = table.groupBy("position", "value").agg(F.sum(sum((F.col(c) for c in counts[1:]), F.col(counts[0]))).alias("rows"))
+    medians = {r["feature"]: r["median"] for r in SC.medians_of_counts(per_value, features).collect()}
+    fill = F.try_element_at(F.array(*[F.lit(medians.get(f)).cast("double") for f in features]), F.col("position"))
+    filled = (table.withColumn("value", F.coalesce("value", fill)).groupBy("position", "value", *extra_keys)
+              .agg(*[F.sum(c).alias(c) for c in counts]))
+    return filled, medians
+
+
 def _entropy_terms(counts: list[Column], total: Column) -> Column:
     """sum n * log2(n / total + eps) over the given counts (0 for an empty count)."""
     expr = F.lit(0.0)

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions import rules as R
+from flowsentry.operators.distributions import values_at_ranks
 
 
 @dataclass
@@ -111,49 +112,25 @@ def minmax_by_own_range(df: DataFrame, features: list[str], prefix: str = "mm_")
     return minmax_columns(df, features, stats.min, stats.max, prefix)
 
 
-def exact_medians(df: DataFrame, features: list[str], accuracy: int = 100_000) -> DataFrame:
+def exact_medians(df: DataFrame, features: list[str]) -> DataFrame:
     """Per feature: missing count and exact median (mean of the two middle values for even n).
 
-    No task ever holds all values of a feature.  A quantile sketch first
-    brackets the median between two values whose ranks are within a few
-    n / ``accuracy`` of the middle; one more pass counts the values below
-    the bracket and builds the histogram of distinct values inside it (map-
-    side combined), and a running count over that short histogram picks the
-    two middle values exactly.  The sketch keeps about ``accuracy`` values per
-    feature per task; the bracket holds about 6 n / ``accuracy`` rows.
+    One pass counts how often each value occurs, combined before the shuffle.
     """
-    long = _long_values(df, features)
-    eps = 3.0 / accuracy
-    first = long.groupBy("position").agg(
-        F.count("value").alias("_n"),
-        F.count_if(F.col("value").isNull()).alias("missing"),
-        F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"))
-    bounds = first.select("position", "_n", "missing",
-                          F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    # One row per feature, so this table is broadcast to the second pass.
-    joined = long.where(F.col("value").isNotNull()).join(F.broadcast(bounds.select("position", "_lo", "_hi")),
-                                                         "position")
-    below = joined.where(F.col("value") < F.col("_lo")).groupBy("position") \
-        .agg(F.count(F.lit(1)).alias("_below"))
-    inside = joined.where((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))) \
-        .groupBy("position", "value").agg(F.count(F.lit(1)).alias("_f"))
-    run = Window.partitionBy("position").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    hist = inside.withColumn("_cum", F.sum("_f").over(run)) \
-        .join(bounds.select("position", "_n"), "position").join(below, "position", "left") \
-        .withColumn("_start", F.coalesce(F.col("_below"), F.lit(0)) + F.col("_cum") - F.col("_f"))
-    # 0-based ranks of the two middle values.
-    k1 = F.floor((F.col("_n") - 1) / 2)
-    k2 = F.floor(F.col("_n") / 2)
-    def covers(k: Column) -> Column:
-        return (F.col("_start") <= k) & (k < F.col("_start") + F.col("_f"))
-
-    mids = hist.groupBy("position").agg(
-        F.max(F.when(covers(k1), F.col("value"))).alias("_v1"),
-        F.max(F.when(covers(k2), F.col("value"))).alias("_v2"))
+    counts = _long_values(df, features).groupBy("position", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return medians_of_counts(counts, features)
+
+
+def medians_of_counts(counts: DataFrame, features: list[str]) -> DataFrame:
+    """(feature, position, missing, median) from counts (position, value, rows), where a null value is a missing one."""
+    known = F.when(F.col("value").isNull(), 0).otherwise(F.col("rows"))
+    counts = counts.select("position", "value", known.alias("n"), (F.col("rows") - known).alias("missing"))
+    # The ranks of the two middle values, which are the same for odd n.
+    ranks = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
     names = F.array(*[F.lit(f) for f in features])
-    return bounds.join(mids, "position", "left").select(
+    return values_at_ranks(counts, ["position"], "value", ranks, also=["missing"]).select(
         F.element_at(names, F.col("position")).alias("feature"), "position", F.col("missing").cast("long"),
-        F.when(F.col("_n") > 0, (F.col("_v1") + F.col("_v2")) / 2).alias("median"))
+        ((F.col("lower") + F.col("upper")) / 2).alias("median"))
 
 
 def approx_medians(df: DataFrame, features: list[str], accuracy: int = 10000) -> DataFrame:

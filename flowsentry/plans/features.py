@@ -17,8 +17,9 @@ from flowsentry.operators import columns as COL
 from flowsentry.operators import encoding as ENC
 from flowsentry.operators import gain as G
 from flowsentry.operators import ordering as ORD
-from flowsentry.operators import sampling as SMP
 from flowsentry.operators import scaling as SC
+from flowsentry.operators.selector import FeatureSelector
+from flowsentry.plans import jobs as J
 from flowsentry.plans import sqltext as Q
 from flowsentry.plans.traffic import valid_with_flags
 
@@ -206,22 +207,18 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- information gain
 
-def _medians(df: DataFrame) -> dict[str, float | None]:
-    return {r["feature"]: r["median"] for r in SC.exact_medians(df, NUM).collect()}
-
-
 def feature_scores(spark: SparkSession, root: str, block_size: int | None = None) -> DataFrame:
     """All 84 scored features with label entropy, conditional entropy and the three gains."""
     df = fit_rows(spark, root)
-    medians = _medians(df)
     keys = None
     if block_size is not None:
         narrow = df.select("received_at", "record_id", "family", *[F.col(f"`{f}`") for f in NUM])
         df = ORD.row_positions(narrow, ["received_at", "record_id"], position_col="_pos") \
             .withColumn("_block", F.floor(F.col("_pos") / F.lit(block_size)))
         keys = ["_block"]
-    table = G.contingency(df, NUM, medians, extra_keys=keys)
-    return G.with_combined(G.scored_features(G.feature_gains(table, NUM), len(NUM)))
+    table, _ = G.filled_contingency(df, NUM, keys)
+    # One row per scored feature, written once for all reports that are made of it.
+    return W.lineage_cut(G.with_combined(G.scored_features(G.feature_gains(table, NUM), len(NUM))))
 
 
 def label_entropy(spark: SparkSession, root: str) -> DataFrame:
@@ -294,40 +291,39 @@ def top_k_features(spark: SparkSession, root: str) -> DataFrame:
     top = G.top_k(feature_scores(spark, root), "combined_score", TOP_K).select("rank", "feature", "combined_score")
     top.orderBy("rank").coalesce(1).write.mode("overwrite").parquet(f"{folder}/selected_features")
     chosen = [r["feature"] for r in spark.read.parquet(f"{folder}/selected_features").orderBy("rank").collect()]
-    rows = fit_rows(spark, root)
-    encoder = ASM.FeatureEncoder.fit(rows, with_medians=False)
-    split = SMP.stratified_split(rows)
-    reduced = COL.selected_from_array(split.select("record_id", "split", "family",
-                                                   encoder.array(split).alias("features")),
-                                      encoder.feature_names(), chosen, keep=["record_id", "split", "family"])
+    prepared = J.prepare_stage(spark, root)
+    names = [r["feature"] for r in spark.read.parquet(f"{prepared}/encoder/feature_order").orderBy("position").collect()]
+    rows = spark.read.parquet(f"{prepared}/features").where(F.col("split").isin("train", "val"))
+    reduced = COL.selected_from_array(rows, names, chosen, keep=["record_id", "split", "family"])
     reduced.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/reduced")
     return spark.read.parquet(f"{folder}/selected_features").select("rank", "feature", "combined_score")
 
 
+def _selector_folder(spark: SparkSession, root: str) -> str:
+    return W.workspace_for(spark, root) + "/selection/select_k_best"
+
+
 def select_k_best(spark: SparkSession, root: str) -> DataFrame:
-    """The 25 features with the highest plain gain, in input order; the selector with its medians is saved."""
+    """The 25 features with the highest plain gain, in input order; the selector is saved with its fill values."""
     df = fit_rows(spark, root)
-    medians = _medians(df)
-    scores = G.scored_features(G.feature_gains(G.contingency(df, NUM, medians), NUM), len(NUM))
-    kept = G.top_k(scores, "information_gain", TOP_K).select("feature", "position", "information_gain")
-    folder = W.workspace_for(spark, root) + "/selection/select_k_best"
-    kept.orderBy("position").coalesce(1).write.mode("overwrite").parquet(f"{folder}/kept")
-    spark.createDataFrame([dict(feature=f, median=medians.get(f)) for f in NUM], "feature string, median double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{folder}/medians")
+    table, medians = G.filled_contingency(df, NUM)
+    kept = W.lineage_cut(G.top_k(G.scored_features(G.feature_gains(table, NUM), len(NUM)), "information_gain", TOP_K)
+                         .select("feature", "position", "information_gain"))
+    stats = SC.fit_numeric_stats(df, NUM)
+    fills = ASM.FeatureEncoder(NUM, stats, ENC.Vocabulary([], {}), medians).fill_values()
+    chosen = sorted((r["position"], r["feature"]) for r in kept.collect())
+    selector = FeatureSelector(names=[name for _, name in chosen], positions=[p for p, _ in chosen],
+                               fills=[float("nan") if fills[p - 1] is None else fills[p - 1] for p, _ in chosen])
+    selector.write().overwrite().save(_selector_folder(spark, root))
     return kept
 
 
-def load_selector(spark: SparkSession, folder: str) -> tuple[list[str], dict[str, float | None]]:
-    """Kept feature names (input order) and median fill values of a saved selector."""
-    kept = [r["feature"] for r in spark.read.parquet(f"{folder}/kept").orderBy("position").collect()]
-    medians = {r["feature"]: r["median"] for r in spark.read.parquet(f"{folder}/medians").collect()}
-    return kept, medians
-
-
-def apply_selector(df: DataFrame, kept: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Project a table with scored-feature columns onto the selector's kept features, in order."""
-    from flowsentry.operators.columns import project_selected
-    return project_selected(df, kept, keep or [])
+def apply_feature_selector(spark: SparkSession, root: str) -> DataFrame:
+    """The selected features of each valid test connection, missing ones filled, by the selector as it was saved."""
+    select_k_best(spark, root)
+    selector = FeatureSelector.load(_selector_folder(spark, root))
+    test = J.prepare_dataset(spark, root).where(F.col("split") == "test")
+    return selector.transform(test).select("record_id", "family", "selected")
 
 
 def feature_score_report(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,6 @@ from flowsentry.sources import capture_text as CT
 from flowsentry.sources.tables import read_table
 
 
-def ingest_capture_lines(lines: DataFrame, parsed_path: str, quarantine_path: str) -> None:
-    """Write well-formed records and quarantined lines to their own tables."""
-    CT.parse_capture_lines(lines).write.mode("overwrite").parquet(parsed_path)
-    CT.quarantine_bad_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-
-
 def parse_capture_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed records of the well-formed capture lines; bad lines are written to the quarantine table."""
     lines = read_table(spark, root, "capture_lines")

@@ -1,7 +1,7 @@
 """Forest jobs: training, prediction, importances, persistence and out-of-bag accuracy.
 
-The trained detector is committed to the workspace once and reused by the
-scoring jobs, so every job that needs "the model" sees the same trees.
+All jobs share the forest that the training stage commits, so "the model" means
+the same trees everywhere.
 """
 
 from __future__ import annotations
@@ -10,53 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry import session as W
+from flowsentry.functions import rules as R
 from flowsentry.operators import forest as FR
 from flowsentry.operators.assembly import FeatureEncoder
-from flowsentry.plans.splits import split_training_rows
+from flowsentry.plans import jobs as J
 from flowsentry.plans.traffic import valid_with_flags
-from flowsentry.sources.tables import table_path
 
 TOP_IMPORTANCES = 20
 DEFAULT_PARAMS = FR.ForestParams()
 
 
-def captures_workspace(spark: SparkSession, root: str, *more: str) -> str:
-    """The workspace of the training and test captures as they are now."""
-    return W.workspace_for(spark, root, W.input_version(spark, table_path(root, "conn_train"), table_path(root, "conn_test")), *more)
-
-
 def split_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Valid training rows with flags, family and split, materialised once in the workspace."""
-    stage = captures_workspace(spark, root) + "/model_inputs"
-    done = W.committed_run(spark, stage)
-    if done is None:
-        run = W.new_run_folder(stage)
-        split_training_rows(spark, root).write.mode("overwrite").parquet(run)
-        W.commit(spark, stage, run)
-        done = run
-    return spark.read.parquet(done)
+    """The prepared train and validation rows."""
+    return spark.read.parquet(f"{J.prepare_stage(spark, root)}/features").where(F.col("split").isin("train", "val"))
 
 
 def trained_detector(spark: SparkSession, root: str, params: FR.ForestParams | None = None) -> FR.DetectorModel:
     """The committed detector for ``root``; trained and committed on first use."""
-    params = params or DEFAULT_PARAMS
-    stage = captures_workspace(spark, root, params.key()) + "/detector"
-    done = W.committed_run(spark, stage)
-    if done is not None:
-        return FR.DetectorModel.load(spark, done)
-    rows = split_rows(spark, root)
-    model = FR.fit_detector(rows, rows.where(F.col("split") == "train"), params)
-    run = W.new_run_folder(stage)
-    model.save(spark, run)
-    W.commit(spark, stage, run)
-    return FR.DetectorModel.load(spark, run)
+    return FR.DetectorModel.load(spark, f"{J.train_stage(spark, root, params)}/model")
 
 
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Fit the weighted forest on the train split and predict each validation row."""
     model = trained_detector(spark, root)
-    val = split_rows(spark, root).where(F.col("split") == "val")
-    return model.predict(val).select("record_id", F.col("family").alias("actual"), "predicted")
+    scored = J.score_prepared(model, split_rows(spark, root).where(F.col("split") == "val"))
+    return scored.select("record_id", F.col("family").alias("actual"), R.argmax_class(F.col("probs"), model.classes).alias("predicted"))
 
 
 def _test_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -86,8 +64,8 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def save_load_model(spark: SparkSession, root: str) -> DataFrame:
     """Predictions before saving and after reloading the model in a new session, side by side."""
-    rows = split_rows(spark, root)
-    model = FR.fit_detector(rows, rows.where(F.col("split") == "train"), DEFAULT_PARAMS)
+    encoder = FeatureEncoder.load(spark, f"{J.prepare_stage(spark, root)}/encoder")
+    model = J.fit_prepared(split_rows(spark, root).where(F.col("split") == "train"), encoder, DEFAULT_PARAMS)
     folder = W.new_run_folder(W.workspace_for(spark, root) + "/saved_models")
     model.save(spark, folder)
     reloaded = FR.DetectorModel.load(spark.newSession(), folder)
@@ -99,9 +77,9 @@ def save_load_model(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_bag_accuracy(spark: SparkSession, root: str, params: FR.ForestParams | None = None) -> DataFrame:
     """Accuracy of each train row voted on by the bagged trees that did not draw it."""
-    params = params or DEFAULT_PARAMS
-    rows = split_rows(spark, root)
-    encoder = FeatureEncoder.fit(rows)
-    train = rows.where(F.col("split") == "train").withColumn("_uid", F.monotonically_increasing_id())
-    train = W.lineage_cut(train)
-    return FR.out_of_bag_accuracy(encoder, train, params)
+    encoder = FeatureEncoder.load(spark, f"{J.prepare_stage(spark, root)}/encoder")
+    train = split_rows(spark, root).where(F.col("split") == "train")
+    # Copies of a record are equal: they are counted and numbered, which doesn't depend on files or partitions.
+    copies = train.groupBy("record_id", "family").agg(F.first("features").alias("features"), F.first("training_range").alias("training_range"), F.count(F.lit(1)).alias("_n"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    return FR.out_of_bag_accuracy(J.with_vectors(numbered, encoder), params or DEFAULT_PARAMS, ["record_id", "_copy"])

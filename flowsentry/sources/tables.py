@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flowsentry import schema as S
+from flowsentry.session import input_version, workspace_for
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "conn_test": S.CONNECTION_SCHEMA,
@@ -34,21 +35,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def read_connections(spark: SparkSession, folder: str, name: str = "conn_test") -> DataFrame:
-    return read_table(spark, folder, name)
-
-
-def read_connection_log(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Read a comma-separated connection log (42 record fields, optionally gzipped).
-
-    Gzip files are not splittable, so a large log of ``.gz`` files should be
-    many files rather than one; the codec is chosen from the file suffix.
-    Text fields are kept exactly, blanks included; empty fields are NULL.
-    """
-    return (spark.read.schema(S.RECORD_SCHEMA)
-            .option("header", header)
-            .option("mode", "PERMISSIVE")
-            .option("nanValue", "NaN")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+def captures_workspace(spark: SparkSession, folder: str, *more: str) -> str:
+    """The workspace of the training and test captures as they are now."""
+    return workspace_for(spark, folder, input_version(spark, table_path(folder, "conn_train"), table_path(folder, "conn_test")), *more)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import statistics
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from flowsentry.operators import gain as G
 from flowsentry.operators import scaling as SC
+from flowsentry.operators.selector import FeatureSelector
 from flowsentry.plans import features as FT
+from flowsentry.plans import jobs as J
 
 from conftest import assert_same_rows
 
@@ -39,17 +44,24 @@ def test_matches_sql(spark, sf_small, name, sql):
     assert_same_rows(getattr(FT, name)(spark, sf_small), sql, sf_small)
 
 
-def test_saved_selector_projects_kept_columns(spark, sf_small):
-    import flowsentry.session as W
-    kept_df = FT.select_k_best(spark, sf_small).orderBy("position").collect()
-    kept, medians = FT.load_selector(spark, W.workspace_for(spark, sf_small) + "/selection/select_k_best")
-    assert kept == [r.feature for r in kept_df] and len(kept) == 25
-    assert set(medians) == set(FT.NUM)
-    z = FT.zscore_scale(spark, sf_small)
-    m = FT.minmax_scale(spark, sf_small).drop("record_id")
-    wide = spark.createDataFrame([], ", ".join(f"`{c}` double" for c in z.columns[1:] + m.columns))
-    out = FT.apply_selector(wide, kept)
-    assert out.columns == kept
+def test_selector_works_from_its_saved_state(spark, sf_small):
+    kept = [r.feature for r in FT.select_k_best(spark, sf_small).orderBy("position").collect()]
+    selector = FeatureSelector.load(FT._selector_folder(spark, sf_small))
+    assert selector.getOrDefault("names") == kept and len(kept) == 25
+    train = FT.assemble_features(spark, sf_small).select("features").collect()
+    positions, fills = selector.getOrDefault("positions"), selector.getOrDefault("fills")
+    for position, fill in zip(positions, fills):
+        assert fill == pytest.approx(statistics.median(r.features[position - 1] for r in train if r.features[position - 1] is not None))
+    prepared = J.prepare_dataset(spark, sf_small).where("split = 'test'")
+    want = Counter((r.record_id, r.family, tuple(fill if r.features[p - 1] is None else r.features[p - 1] for p, fill in zip(positions, fills))) for r in prepared.collect())
+    found = FT.apply_feature_selector(spark, sf_small)
+    assert Counter((r.record_id, r.family, tuple(r.selected)) for r in found.collect()) == want
+
+
+def test_selector_fills_nan_and_keeps_unknown(spark):
+    df = spark.createDataFrame([([1.0, None, float("nan")],)], "features array<double>")
+    stage = FeatureSelector(names=["a", "b", "c"], positions=[1, 2, 3], fills=[9.0, float("nan"), 5.0])
+    assert stage.transform(df).first().selected == [1.0, None, 5.0]
 
 
 def test_stage_commit_protocol(spark):

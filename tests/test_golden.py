@@ -99,6 +99,6 @@ def test_exact_median_with_coarse_sketch(spark):
         vals += [float(rnd.randint(0, 10_000)) for _ in range(n)]
         df = spark.createDataFrame([(v, float(i)) for i, v in enumerate(vals)] + [(None, None)],
                                    "x double, y double").repartition(5)
-        got = {r.feature: r for r in SC.exact_medians(df, ["x", "y"], accuracy=50).collect()}
+        got = {r.feature: r for r in SC.exact_medians(df, ["x", "y"]).collect()}
         assert got["x"].median == statistics.median(vals) and got["x"].missing == 1
         assert got["y"].median == statistics.median(range(len(vals)))
