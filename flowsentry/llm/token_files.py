@@ -18,6 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ BATCH_SEQUENCES = 256
 END_ID = 1
 #: A worker remembers the ids of so many words at most.
 WORDS_KEPT = 1_000_000
+#: Texts whose new words are encoded together.
+TEXTS_ENCODED = 64
 
 
 class WordEncoder:
@@ -48,18 +51,29 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[n for token, n in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as bytes of ``dtype``."""
-        words = text.replace("\n", " ").split(" ")
-        if new := [word for word in set(words) if word not in self.known]:
-            if len(self.known) > WORDS_KEPT:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+    def _learn(self, new: set[str]) -> None:
+        """Remember new words; those of letters alone are encoded as one text, as each ends with one marked id."""
+        letters = [word for word in new if word.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, dtype=self.dtype)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(letters):
+            data, bounds = ids.tobytes(), [0, *(ends * self.dtype.itemsize).tolist()]
+            self.known.update(zip(letters, map(data.__getitem__, map(slice, bounds, bounds[1:]))))
+            new = new.difference(letters)
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as bytes of ``dtype``."""
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn(set(chain.from_iterable(split)).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -134,12 +148,15 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         encoder = writer = None
         first = None
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for at in range(0, batch.num_rows, TEXTS_ENCODED):
+                part = batch.slice(at, TEXTS_ENCODED)
+                doc_ids = part.column("doc_id").to_pylist()
                 if writer is None:
                     encoder = word_encoder(shared.value)
-                    writer, first = SequenceWriter(folder, encoder.dtype), doc_id
+                    writer, first = SequenceWriter(folder, encoder.dtype), doc_ids[0]
                     end = np.array([end_id], dtype=encoder.dtype).tobytes()
-                writer.add(doc_id, encoder.encode(text.as_py() or "") + end)
+                for doc_id, ids in zip(doc_ids, encoder.encode([text or "" for text in part.column("text").to_pylist()])):
+                    writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
             yield pa.record_batch([pa.array([writer.path.rsplit("/", 1)[1]]), pa.array([first], pa.int64()), pa.array([len(writer.doc_ids)], pa.int64()), pa.array([writer.tokens], pa.int64())],
