@@ -8,8 +8,11 @@ so the tree grows with the corpus; single sightings are merged into their shorte
 context, where they tell how decisions in unknown contexts turn out.  A text ends
 with a symbol of its own.
 
-The tree is a Spark table, weighed depth by depth.  Texts are dealt into chunks;
-each chunk gets the probabilities of just the byte sequences that occur in it.
+Counts are dealt into cells by the two bytes before the predicted one, so that a
+cell has whole subtrees and weighs all their depths at once.  Only contexts of
+one byte and of none span cells; there are 256 of them, merged in between.
+Texts are dealt into chunks; each chunk sends the distinct byte sequences that
+occur in it to their cells and gets their probabilities back.
 
 Word counts come from all training texts too.  Frequent words, of which there
 can only be 2**20, are looked up in every task; counts of the others are joined.
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,6 +36,8 @@ from flowsentry.llm.text_words import Words, hash_words, pieces
 DEPTH = 5
 #: A decision's context is in the tree if it was seen this often.
 LEAST_SEEN = 2
+#: Training text per cell of the tree, and the number of cells at least and at most.
+CELL_BYTES, LEAST_CELLS, MOST_CELLS = 1 << 21, 64, 1 << 16
 #: Bytes of text that are scored together.
 CHUNK_BYTES = 1 << 25
 #: A word is frequent from this share of all tokens on.
@@ -100,91 +105,174 @@ def _with_end(words: Words, d: int) -> np.ndarray:
     return np.append(words.of(d), END_OF_TEXT)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (gram, key, n): counts of words, and of bytes with the DEPTH bytes before them."""
+def by_cell(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the grams that puts those of a cell together, the cells, and where each begins in that order."""
+    cell = ((keys >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(0x9E3779B97F4A7C13) >> np.uint64(40)) % np.uint64(cells)
+    order = np.argsort(cell, kind="stable")
+    found, starts = np.unique(cell[order], return_index=True)
+    return order, found.astype(np.int32), np.append(starts, len(keys))
+
+
+def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    data, at = values.tobytes(), (bounds * values.itemsize).tolist()
+    return pa.array([data[i:j] for i, j in zip(at, at[1:])], pa.binary())
+
+
+def _count(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Counts of words in rows (key, n), and of bytes with the DEPTH bytes before them in a row (cell, keys, counts) per cell."""
     words_seen, grams_seen = Tally(), Tally()
     for batch in batches:
         for _, data, offsets in pieces(batch.column("text")):
             words = hash_words(data, offsets)
             words_seen.add(np.concatenate([words.hashes, np.full(len(words), END_OF_TEXT)]))
             grams_seen.add(scored_grams(*spaced(data, offsets)))
-    for gram, tally in ((False, words_seen), (True, grams_seen)):
-        keys, counts = tally.merged()
-        for at in range(0, len(keys), 100_000):
-            part = keys[at:at + 100_000]
-            yield pa.record_batch({"gram": pa.array(np.full(len(part), gram)), "key": part.view(np.int64), "n": counts[at:at + 100_000].astype(np.int64)})
+    keys, counts = words_seen.merged()
+    none = lambda n, kind: pa.nulls(n, kind)
+    for at in range(0, len(keys), 100_000):
+        part = keys[at:at + 100_000].view(np.int64)
+        yield pa.record_batch([pa.array(part), pa.array(counts[at:at + 100_000].astype(np.int64)), none(len(part), pa.int32()), none(len(part), pa.binary()), none(len(part), pa.binary())], names=["key", "n", "cell", "keys", "counts"])
+    keys, counts = grams_seen.merged()
+    order, found, bounds = by_cell(keys, cells)
+    yield pa.record_batch([none(len(found), pa.int64()), none(len(found), pa.int64()), pa.array(found), _blobs(keys[order], bounds), _blobs(counts[order].astype(np.int64), bounds)], names=["key", "n", "cell", "keys", "counts"])
 
 
-def _ln_gamma(x: Column) -> Column:
+def _ln_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x > 0, by Stirling's series at x + 8."""
-    low = x
+    low = x.copy()
     for k in range(1, 8):
-        low = low * (x + k)
+        low *= x + k
     y = x + 8
-    return (y - 0.5) * F.ln(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) - F.ln(low)
+    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(low)
 
 
-def _evidence(zeros: str, ones: str) -> Column:
+def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    a, b = F.col(zeros).cast("double"), F.col(ones).cast("double")
-    return F.when(a + b == 0, 0.0).otherwise(_ln_gamma(a + 0.5) + _ln_gamma(b + 0.5) - 1.1447298858494002 - _ln_gamma(a + b + 1))
-
+    return _ln_gamma(zeros + 0.5) + _ln_gamma(ones + 0.5) - 1.1447298858494002 - _ln_gamma(zeros + ones + 1)
 
-def _decisions(grams: DataFrame) -> DataFrame:
-    """``grams`` (key) with a row per binary decision of the last byte: context, node and bit."""
-    byte = F.col("key").bitwiseAND(F.lit(255)).cast("int")
-    return (grams.withColumn("byte", byte).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(7))))
-            .withColumns({"context": F.shiftright("key", 8), "node": F.expr("shiftleft(1, k) | shiftright(byte, 8 - k)"), "bit": F.expr("shiftright(byte, 7 - k) & 1")}).drop("byte", "k"))
 
+class Level:
+    """The binary decisions of all contexts of one length.
 
-def _weighed(level: DataFrame, deepest: bool) -> DataFrame:
-    """Add to a depth's decisions how well they explain their data, and what they add to a prediction.
+    ``sums`` has five rows: zeros and ones, those of longer contexts that were
+    seen too rarely to be in the tree, and the evidence of those that are.
+    ``own`` is the estimate of a one times the weight of this depth, ``open``
+    the weight of longer contexts, and ``unknown`` the estimate if the longer
+    context isn't in the tree.
+    """
 
-    ``own`` is the estimate of a one times the weight of this depth, ``open`` the
-    weight of longer contexts, and ``unknown`` the estimate if the longer context
-    isn't in the tree.
+    def __init__(self, sums: np.ndarray, deepest: bool = False):
+        zeros, ones, rest_zeros, rest_ones, below = self.sums = sums
+        self.kept = zeros + ones >= LEAST_SEEN
+        alone = _evidence(zeros, ones)
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        if deepest:
+            self.evidence, self.own = alone, estimate
+            self.open, self.unknown = np.zeros(len(zeros)), np.full(len(zeros), 0.5)
+        else:
+            deeper = _evidence(rest_zeros, rest_ones) + below
+            self.evidence = np.logaddexp(alone, deeper) - np.log(2)
+            self.open = np.exp(deeper - self.evidence) / 2
+            self.own = (1 - self.open) * estimate
+            self.unknown = (rest_ones + estimate) / (rest_zeros + rest_ones + 1)
+
+    def shorter(self, up: np.ndarray, n: int) -> np.ndarray:
+        """The sums of the next shorter contexts; ``up`` has the place of each decision's among ``n``."""
+        zeros, ones = self.sums[:2]
+        rows = (zeros, ones, np.where(self.kept, 0, zeros), np.where(self.kept, 0, ones), np.where(self.kept, self.evidence, 0))
+        return np.stack([np.bincount(up, weights=row, minlength=n) for row in rows])
+
+    def found(self, before: np.ndarray) -> np.ndarray:
+        """What depths up to this one predict, the weight left to longer contexts, and the whole prediction, given the same of the shorter contexts."""
+        mixed, left, one = before
+        mixed, left = mixed + left * self.own, left * self.open
+        return np.stack([mixed, left, np.where(self.kept, mixed + left * self.unknown, one)])
+
+
+def cell_levels(keys: np.ndarray, counts: np.ndarray) -> tuple[list[tuple[Level, np.ndarray]], np.ndarray, np.ndarray]:
+    """The levels of a cell from contexts of DEPTH bytes down to two, each with the places of its decisions in the next.
+
+    The last places are those among the 65,536 decisions of one-byte contexts.
+    Also returns the place and the bit of each gram's eight decisions.
     """
-    alone = _evidence("zeros", "ones")
-    deeper = alone if deepest else _evidence("rest_zeros", "rest_ones") + F.col("below")
-    estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    level = level.withColumns({"alone": alone, "deeper": deeper}).withColumn("gain", F.col("deeper") - F.col("alone"))
-    weight = F.lit(1.0) if deepest else 1 / (1 + F.exp("gain"))
-    evidence = F.col("alone") if deepest else F.greatest("alone", "deeper") + F.log1p(F.exp(-F.abs("gain"))) - F.lit(0.6931471805599453)
-    return level.select("context", "node", "zeros", "ones", (F.col("zeros") + F.col("ones") >= LEAST_SEEN).alias("kept"), evidence.alias("evidence"), (weight * estimate).alias("own"),
-                        (F.lit(0.0) if deepest else 1 / (1 + F.exp(-F.col("gain")))).alias("open"),
-                        (F.lit(0.5) if deepest else (F.col("rest_ones") + estimate) / (F.col("rest_zeros") + F.col("rest_ones") + 1)).alias("unknown"))
-
-
-def gram_scores(grams: DataFrame, asked: DataFrame) -> DataFrame:
-    """(key, log10): probability of the last byte of each of the ``asked`` grams (key) after the bytes before it.
-
-    ``grams`` (key, n) are the training counts.  Asked grams join the tree with
-    a count of 0, so that each finds its own row at every depth.
+    byte, k = (keys & np.uint64(255)).astype(np.int64)[:, None], np.arange(8)
+    bits = byte >> 7 - k & 1
+    decisions, places = np.unique((keys[:, None] & ~np.uint64(255) | (1 << k | byte >> 8 - k).astype(np.uint64)).ravel(), return_inverse=True)
+    places = places.reshape(-1, 8)
+    sums = np.zeros((5, len(decisions)))
+    for bit in (0, 1):
+        sums[bit] = np.bincount(places.ravel(), weights=((bits == bit) * counts[:, None]).ravel(), minlength=len(decisions))
+    levels = []
+    for depth in range(DEPTH, 1, -1):
+        level = Level(sums, deepest=depth == DEPTH)
+        decisions = decisions & np.uint64((1 << 8 * depth) - 1)
+        if depth > 2:
+            decisions, up = np.unique(decisions, return_inverse=True)
+            sums = level.shorter(up, len(decisions))
+        else:
+            up = decisions.astype(np.int64)
+        levels.append((level, up))
+    return levels, places, bits
+
+
+def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def _training(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A cell's grams and their counts over all tasks."""
+    keys, places = np.unique(_numbers(table["keys"], np.uint64), return_inverse=True)
+    return keys, np.bincount(places, weights=_numbers(table["counts"], np.int64), minlength=len(keys))
+
+
+def _cell_sums(table: pa.Table) -> pa.Table:
+    """What a cell adds to the decisions of one-byte contexts."""
+    levels, _, _ = cell_levels(*_training(table))
+    sums = levels[-1][0].shorter(levels[-1][1], 1 << 16)
+    used = np.flatnonzero(sums[0] + sums[1])
+    return pa.table({"decision": used, "sums": pa.array(sums[:, used].T.tolist(), pa.list_(pa.float64()))})
+
+
+def gram_scores(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """(chunk, grams, logs): the log10 probability of the last byte of each gram that a chunk asks for.
+
+    ``counts`` (cell, keys, counts) are the training counts, ``asked`` (chunk,
+    cell, grams) the distinct grams of the chunks, all packed as in ``by_cell``.
+    Asked grams join the tree with a count of 0, so that each finds its own
+    place at every depth.
     """
-    asked = stored(asked.select("key").distinct(), "asked-grams")
-    counted = _decisions(grams.select("key", "n").union(asked.select("key", F.lit(0).cast("long"))))
-    level = counted.groupBy("context", "node").agg(F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"), F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
-    levels = [stored(_weighed(level, deepest=True), "context-level")]
-    for depth in range(DEPTH - 1, -1, -1):
-        rest = lambda c: F.sum(F.when(F.col("kept"), 0).otherwise(F.col(c))).alias(f"rest_{c}")
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
-        level = levels[0].groupBy(shorter, "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), rest("zeros"), rest("ones"), F.sum(F.when(F.col("kept"), F.col("evidence")).otherwise(0.0)).alias("below"))
-        levels.insert(0, stored(_weighed(level, deepest=False), "context-level"))
-    # From the shortest context on: what the depths so far predict, the weight left to longer ones, and the whole prediction.
-    found = levels[0].select("context", "node", F.col("own").alias("mixed"), F.col("open").alias("left"), (F.col("own") + F.col("open") * F.col("unknown")).alias("one"))
-    for depth in range(1, DEPTH + 1):
-        before = found.select(F.col("context").alias("shorter"), "node", "mixed", "left", "one")
-        joined = levels[depth].withColumn("shorter", F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))).join(before, ["shorter", "node"])
-        mixed, left = F.col("mixed") + F.col("left") * F.col("own"), F.col("left") * F.col("open")
-        found = joined.select("context", "node", mixed.alias("mixed"), left.alias("left"), F.when(F.col("kept"), mixed + left * F.col("unknown")).otherwise(F.col("one")).alias("one"))
-    one = F.least(F.greatest("one", F.lit(1e-12)), F.lit(1 - 1e-12))
-    return (_decisions(asked).join(found.select("context", "node", one.alias("one")), ["context", "node"])
-            .groupBy("key").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("log10")))
+    # One row per decision of a one-byte context: 65,536 at most.
+    sums = np.zeros((5, 1 << 16))
+    merged = counts.groupBy("cell").applyInArrow(_cell_sums, "decision long, sums array<double>").groupBy("decision").agg(*(F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(5)))
+    for row in merged.collect():
+        sums[:, row["decision"]] = row[1:]
+    one_byte = Level(sums)
+    up = np.arange(1 << 16) & 255
+    whole = Level(one_byte.shorter(up, 256))
+    start = whole.found(np.stack([np.zeros(256), np.ones(256), np.full(256, 0.5)]))
+    shared = asked.sparkSession.sparkContext.broadcast(one_byte.found(start[:, up]))
+
+    def score(training: pa.Table, asking: pa.Table) -> pa.Table:
+        wanted = np.unique(_numbers(asking["grams"], np.uint64))
+        keys, seen = _training(training)
+        every = np.union1d(keys, wanted)
+        n = np.zeros(len(every))
+        n[np.searchsorted(every, keys)] = seen
+        levels, places, bits = cell_levels(every, n)
+        found = shared.value
+        for level, up in reversed(levels):
+            found = level.found(found[:, up])
+        at = np.searchsorted(every, wanted)
+        one = np.clip(found[2], 1e-12, 1 - 1e-12)[places[at]]
+        logs = np.log10(np.where(bits[at] == 1, one, 1 - one)).sum(1).astype(np.float32)
+        each = [logs[np.searchsorted(wanted, np.frombuffer(grams, np.uint64))].tobytes() for grams in asking["grams"].to_pylist()]
+        return pa.table({"chunk": asking["chunk"], "grams": asking["grams"], "logs": pa.array(each, pa.binary())})
+
+    return counts.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(score, "chunk long, grams binary, logs binary")
 
 
 def _score_chunk(texts: pa.Table, scores: pa.Table) -> pa.Table:
     """log10 probability of each text of a chunk, its end included."""
-    keys, logs = scores["key"].to_numpy().view(np.uint64), scores["log10"].to_numpy()
+    keys, logs = _numbers(scores["grams"], np.uint64), _numbers(scores["logs"], np.float32).astype(np.float64)
     order = np.argsort(keys)
     keys, logs = keys[order], logs[order]
     rows, found = [], []
@@ -203,14 +291,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Columns: the input's other columns, n_tokens (words and one end),
     n_known (those that occur in training), train_tokens, base_score (log10
-    under smoothed word frequencies), score (log10 under the context tree).
+    under smoothed word frequencies), score (log10 under the context tree) and
+    bits_per_byte (the code length that score stands for, the end being a byte).
     Null and empty texts consist of their end.  Without training texts all
     bytes are equally likely.  Repeated rows are scored each.
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string").alias("text")
-    counts = stored(training.select(text).mapInArrow(_count, "gram boolean, key long, n long").groupBy("gram", "key").agg(F.sum("n").alias("n")), "training-counts")
-    words = counts.where("not gram").select("key", "n")
+    size = training.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    cells = min(max(LEAST_CELLS, size // CELL_BYTES), MOST_CELLS)
+    counts = stored(training.select(text).mapInArrow(lambda batches: _count(batches, cells), "key long, n long, cell int, keys binary, counts binary"), "training-counts")
+    words = stored(counts.where("cell is null").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("n") >= max(train_tokens * FREQUENT_SHARE, 1)).toArrow()
     keys, seen = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
@@ -222,10 +313,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         chunk, held, grams = TaskContext.get().partitionId() << 32, 0, Tally()
 
         def chunk_grams() -> Iterator[pa.RecordBatch]:
-            keys = grams.merged()[0].view(np.int64)
-            for at in range(0, len(keys), 100_000):
-                part = pa.array([keys[at:at + 100_000]], pa.list_(pa.int64()))
-                yield pa.record_batch([part if f.name == "grams" else pa.array([chunk]) if f.name == "chunk" else pa.nulls(1, f.type) for f in arrow], names=arrow.names)
+            keys = grams.merged()[0]
+            order, found, bounds = by_cell(keys, cells)
+            filled = {"grams": _blobs(keys[order], bounds), "cell": pa.array(found), "chunk": pa.array(np.full(len(found), chunk))}
+            yield pa.record_batch([filled[f.name] if f.name in filled else pa.nulls(len(found), f.type) for f in arrow], names=arrow.names)
 
         for batch in batches:
             for at, data, offsets in pieces(batch.column("text")):
@@ -241,7 +332,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     rows.append((len(own), int(hit.sum()), float(logs[place[hit]].sum()), rare.view(np.int64), times))
                 n, hits, found, rare, times = zip(*rows)
                 size = len(n)
-                yield pa.record_batch([batch.column("row").slice(at, size), batch.column("text").slice(at, size), pa.array(np.full(size, chunk)), pa.nulls(size, pa.list_(pa.int64())), pa.array(n, pa.int64()), pa.array(hits, pa.int64()),
+                yield pa.record_batch([batch.column("row").slice(at, size), batch.column("text").slice(at, size), pa.array(np.full(size, chunk)), pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary()), pa.array(n, pa.int64()), pa.array(hits, pa.int64()),
                                        pa.array(found, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))], names=arrow.names)
                 if held >= CHUNK_BYTES:
                     yield from chunk_grams()
@@ -250,19 +341,20 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others, F.monotonically_increasing_id().alias("_row")).alias("row"), text)
-    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), *T.StructType.fromDDL("text string, chunk long, grams array<long>, n_tokens long, hits long, found double, rare array<long>, times array<long>")])
+    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), *T.StructType.fromDDL("text string, chunk long, cell int, grams binary, n_tokens long, hits long, found double, rare array<long>, times array<long>")])
     arrow = to_arrow_schema(schema)
     scored = stored(rows.mapInArrow(score, schema), "scored")
-    numbered = scored.where("grams is null").withColumn("_row", F.col("row._row"))
-    asked = scored.where("grams is not null").select("chunk", F.explode("grams").alias("key"))
-    logs = asked.join(gram_scores(counts.where("gram"), asked), "key").select(F.col("chunk").alias("of_chunk"), "key", "log10")
-    scores = numbered.select("chunk", "_row", "text").groupBy("chunk").cogroup(logs.groupBy("of_chunk")).applyInArrow(_score_chunk, "_row long, score double")
+    numbered = scored.where("cell is null").withColumn("_row", F.col("row._row"))
+    logs = gram_scores(counts.where("cell is not null").select("cell", "keys", "counts"), scored.where("cell is not null").select("chunk", "cell", "grams"))
+    scores = numbered.select("chunk", "_row", "text").groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInArrow(_score_chunk, "_row long, score double")
     rare = (numbered.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("_row", F.col("w.rare").alias("key"), F.col("w.times").alias("times"))
             .join(words, "key").groupBy("_row").agg(F.sum("times").alias("more_hits"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
     smooth = F.log10(F.lit(float(train_tokens + distinct + 1)))
-    return (numbered.drop("text", "grams").join(scores, "_row").join(rare, "_row", "left")
+    sized = numbered.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 1).drop("text", "grams", "cell")
+    return (sized.join(scores, "_row").join(rare, "_row", "left")
             .select(*[F.col("row")[c].alias(c) for c in others], "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
-                    (F.col("found") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * smooth).alias("base_score"), "score"))
+                    (F.col("found") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * smooth).alias("base_score"), "score",
+                    (-F.col("score") / np.log10(2) / F.col("size")).alias("bits_per_byte")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
