@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,15 +276,14 @@ def _score_chunk(texts: pa.Table, scores: pa.Table) -> pa.Table:
     keys, logs = _numbers(scores["grams"], np.uint64), _numbers(scores["logs"], np.float32).astype(np.float64)
     order = np.argsort(keys)
     keys, logs = keys[order], logs[order]
-    rows, found = [], []
-    for batch in texts.to_batches():
-        for at, data, offsets in pieces(batch.column("text")):
-            text, begins = spaced(data, offsets)
-            each = logs[np.minimum(np.searchsorted(keys, byte_grams(text)), len(keys) - 1)]
-            total = np.concatenate(([0.0], np.cumsum(each)))
-            found.append(total[begins - DEPTH + np.diff(offsets) + 1] - total[begins - DEPTH])
-            rows.append(batch.column("_row").slice(at, len(begins)).to_numpy())
-    return pa.table({"_row": np.concatenate(rows), "score": np.concatenate(found)})
+    found = []
+    for packed, bounds in zip(texts["packed"].to_pylist(), texts["bounds"].to_pylist()):
+        offsets = np.frombuffer(bounds, np.int64)
+        text, begins = spaced(np.frombuffer(pa.decompress(packed, offsets[-1], "zstd"), np.uint8), offsets)
+        each = logs[np.minimum(np.searchsorted(keys, byte_grams(text)), len(keys) - 1)]
+        total = np.concatenate(([0.0], np.cumsum(each)))
+        found.append(total[begins - DEPTH + np.diff(offsets) + 1] - total[begins - DEPTH])
+    return pa.table({"_row": _numbers(texts["numbers"], np.int64), "score": np.concatenate(found)})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -312,11 +312,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         known, logs = shared.value
         chunk, held, grams = TaskContext.get().partitionId() << 32, 0, Tally()
 
+        def filled(n: int, **columns: object) -> pa.RecordBatch:
+            """``n`` rows with these columns, the others null."""
+            return pa.record_batch([pa.nulls(n, f.type) if f.name not in columns else columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
+
         def chunk_grams() -> Iterator[pa.RecordBatch]:
             keys = grams.merged()[0]
             order, found, bounds = by_cell(keys, cells)
-            filled = {"grams": _blobs(keys[order], bounds), "cell": pa.array(found), "chunk": pa.array(np.full(len(found), chunk))}
-            yield pa.record_batch([filled[f.name] if f.name in filled else pa.nulls(len(found), f.type) for f in arrow], names=arrow.names)
+            yield filled(len(found), chunk=np.full(len(found), chunk), cell=found, grams=_blobs(keys[order], bounds))
 
         for batch in batches:
             for at, data, offsets in pieces(batch.column("text")):
@@ -331,9 +334,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     rare, times = np.unique(own[~hit], return_counts=True)
                     rows.append((len(own), int(hit.sum()), float(logs[place[hit]].sum()), rare.view(np.int64), times))
                 n, hits, found, rare, times = zip(*rows)
-                size = len(n)
-                yield pa.record_batch([batch.column("row").slice(at, size), batch.column("text").slice(at, size), pa.array(np.full(size, chunk)), pa.nulls(size, pa.int32()), pa.nulls(size, pa.binary()), pa.array(n, pa.int64()), pa.array(hits, pa.int64()),
-                                       pa.array(found, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))], names=arrow.names)
+                own = batch.column("row").slice(at, len(n))
+                yield filled(len(n), row=own, size=np.diff(offsets) + 1, n_tokens=n, hits=hits, found=found, rare=rare, times=times)
+                # The texts themselves travel in packed pieces.
+                yield filled(1, chunk=[chunk], packed=[pa.compress(data.tobytes(), "zstd", asbytes=True)], bounds=[offsets.tobytes()], numbers=[pc.struct_field(own, "_row").to_numpy().tobytes()])
                 if held >= CHUNK_BYTES:
                     yield from chunk_grams()
                     chunk, held, grams = chunk + 1, 0, Tally()
@@ -341,17 +345,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others, F.monotonically_increasing_id().alias("_row")).alias("row"), text)
-    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), *T.StructType.fromDDL("text string, chunk long, cell int, grams binary, n_tokens long, hits long, found double, rare array<long>, times array<long>")])
+    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), *T.StructType.fromDDL("chunk long, cell int, grams binary, packed binary, bounds binary, numbers binary, size long, n_tokens long, hits long, found double, rare array<long>, times array<long>")])
     arrow = to_arrow_schema(schema)
     scored = stored(rows.mapInArrow(score, schema), "scored")
-    numbered = scored.where("cell is null").withColumn("_row", F.col("row._row"))
+    numbered = scored.where("row is not null").select("row", F.col("row._row").alias("_row"), "size", "n_tokens", "hits", "found", "rare", "times")
     logs = gram_scores(counts.where("cell is not null").select("cell", "keys", "counts"), scored.where("cell is not null").select("chunk", "cell", "grams"))
-    scores = numbered.select("chunk", "_row", "text").groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInArrow(_score_chunk, "_row long, score double")
+    texts = scored.where("packed is not null").select("chunk", "packed", "bounds", "numbers")
+    scores = texts.groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInArrow(_score_chunk, "_row long, score double")
     rare = (numbered.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("_row", F.col("w.rare").alias("key"), F.col("w.times").alias("times"))
             .join(words, "key").groupBy("_row").agg(F.sum("times").alias("more_hits"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
     smooth = F.log10(F.lit(float(train_tokens + distinct + 1)))
-    sized = numbered.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 1).drop("text", "grams", "cell")
-    return (sized.join(scores, "_row").join(rare, "_row", "left")
+    return (numbered.drop("rare", "times").join(scores, "_row").join(rare, "_row", "left")
             .select(*[F.col("row")[c].alias(c) for c in others], "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
                     (F.col("found") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * smooth).alias("base_score"), "score",
                     (-F.col("score") / np.log10(2) / F.col("size")).alias("bits_per_byte")))
