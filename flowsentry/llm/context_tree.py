@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,27 +115,55 @@ def by_cell(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return order, found.astype(np.int32), np.append(starts, len(keys))
 
 
-def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    data, at = values.tobytes(), (bounds * values.itemsize).tolist()
-    return pa.array([data[i:j] for i, j in zip(at, at[1:])], pa.binary())
+def pack(ascending: np.ndarray) -> bytes:
+    """Ascending whole numbers in few bytes: their differences, compressed."""
+    return zstandard.compress(np.diff(ascending, prepend=ascending.dtype.type(0)).tobytes(), 1)
 
 
-def _count(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
-    """Counts of words in rows (key, n), and of bytes with the DEPTH bytes before them in a row (cell, keys, counts) per cell."""
-    words_seen, grams_seen = Tally(), Tally()
+def unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.uint64), dtype=np.uint64)
+
+
+def packed_cells(keys: np.ndarray, cells: int) -> tuple[np.ndarray, list[bytes], list[np.ndarray]]:
+    """The cells of ascending grams, the packed grams of each, and their places among all."""
+    order, found, bounds = by_cell(keys, cells)
+    places = np.split(order, bounds[1:-1])
+    return found, [pack(keys[p]) for p in places] if len(keys) else [], places
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, n): how often a task's texts hold each word."""
+    seen = Tally()
     for batch in batches:
         for _, data, offsets in pieces(batch.column("text")):
             words = hash_words(data, offsets)
-            words_seen.add(np.concatenate([words.hashes, np.full(len(words), END_OF_TEXT)]))
-            grams_seen.add(scored_grams(*spaced(data, offsets)))
-    keys, counts = words_seen.merged()
-    none = lambda n, kind: pa.nulls(n, kind)
+            seen.add(np.concatenate([words.hashes, np.full(len(words), END_OF_TEXT)]))
+    keys, counts = seen.merged()
     for at in range(0, len(keys), 100_000):
-        part = keys[at:at + 100_000].view(np.int64)
-        yield pa.record_batch([pa.array(part), pa.array(counts[at:at + 100_000].astype(np.int64)), none(len(part), pa.int32()), none(len(part), pa.binary()), none(len(part), pa.binary())], names=["key", "n", "cell", "keys", "counts"])
-    keys, counts = grams_seen.merged()
-    order, found, bounds = by_cell(keys, cells)
-    yield pa.record_batch([none(len(found), pa.int64()), none(len(found), pa.int64()), pa.array(found), _blobs(keys[order], bounds), _blobs(counts[order].astype(np.int64), bounds)], names=["key", "n", "cell", "keys", "counts"])
+        yield pa.record_batch({"key": keys[at:at + 100_000].view(np.int64), "n": counts[at:at + 100_000].astype(np.int64)})
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Rows (cell, grams, counts): bytes with the DEPTH bytes before them in a task's texts."""
+    seen = Tally()
+    for batch in batches:
+        for _, data, offsets in pieces(batch.column("text")):
+            seen.add(scored_grams(*spaced(data, offsets)))
+    keys, counts = seen.merged()
+    found, grams, places = packed_cells(keys, cells)
+    if len(keys):
+        yield pa.record_batch([pa.array(found), pa.array(grams, pa.binary()), pa.array([_pack_counts(counts[p]) for p in places], pa.binary())], names=["cell", "grams", "counts"])
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return zstandard.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def _merge_cell(key: tuple, table: pa.Table) -> pa.Table:
+    """The grams of a cell with their counts over all tasks, in one row."""
+    keys, places = np.unique(np.concatenate([unpack(g) for g in table["grams"].to_pylist()]), return_inverse=True)
+    each = np.concatenate([np.frombuffer(zstandard.decompress(c), np.int64) for c in table["counts"].to_pylist()])
+    return pa.table({"cell": pa.array([key[0].as_py()], pa.int32()), "grams": pa.array([pack(keys)], pa.binary()), "counts": pa.array([_pack_counts(np.bincount(places, weights=each))], pa.binary())})
 
 
 def _ln_gamma(x: np.ndarray) -> np.ndarray:
@@ -215,14 +244,11 @@ def cell_levels(keys: np.ndarray, counts: np.ndarray) -> tuple[list[tuple[Level,
     return levels, places, bits
 
 
-def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
-
-
 def _training(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A cell's grams and their counts over all tasks."""
-    keys, places = np.unique(_numbers(table["keys"], np.uint64), return_inverse=True)
-    return keys, np.bincount(places, weights=_numbers(table["counts"], np.int64), minlength=len(keys))
+    """A cell's grams and their counts; it may have none."""
+    if not table.num_rows:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    return unpack(table["grams"][0].as_py()), np.frombuffer(zstandard.decompress(table["counts"][0].as_py()), np.int64)
 
 
 def _cell_sums(table: pa.Table) -> pa.Table:
@@ -234,10 +260,11 @@ def _cell_sums(table: pa.Table) -> pa.Table:
 
 
 def gram_scores(counts: DataFrame, asked: DataFrame) -> DataFrame:
-    """(chunk, grams, logs): the log10 probability of the last byte of each gram that a chunk asks for.
+    """(chunk, cell, logs): the log10 probability of the last byte of each gram that a chunk asks for.
 
-    ``counts`` (cell, keys, counts) are the training counts, ``asked`` (chunk,
-    cell, grams) the distinct grams of the chunks, all packed as in ``by_cell``.
+    ``counts`` (cell, grams, counts) has a row per cell with the training
+    counts, ``asked`` (chunk, cell, grams) the distinct grams of the chunks.
+    ``logs`` follows the order of the grams, as single-precision numbers.
     Asked grams join the tree with a count of 0, so that each finds its own
     place at every depth.
     """
@@ -253,7 +280,10 @@ def gram_scores(counts: DataFrame, asked: DataFrame) -> DataFrame:
     shared = asked.sparkSession.sparkContext.broadcast(one_byte.found(start[:, up]))
 
     def score(training: pa.Table, asking: pa.Table) -> pa.Table:
-        wanted = np.unique(_numbers(asking["grams"], np.uint64))
+        grams = [unpack(g) for g in asking["grams"].to_pylist()]
+        if not grams:
+            return asking.select(["chunk", "cell"]).append_column("logs", pa.array([], pa.binary()))
+        wanted = np.unique(np.concatenate(grams))
         keys, seen = _training(training)
         every = np.union1d(keys, wanted)
         n = np.zeros(len(every))
@@ -265,25 +295,30 @@ def gram_scores(counts: DataFrame, asked: DataFrame) -> DataFrame:
         at = np.searchsorted(every, wanted)
         one = np.clip(found[2], 1e-12, 1 - 1e-12)[places[at]]
         logs = np.log10(np.where(bits[at] == 1, one, 1 - one)).sum(1).astype(np.float32)
-        each = [logs[np.searchsorted(wanted, np.frombuffer(grams, np.uint64))].tobytes() for grams in asking["grams"].to_pylist()]
-        return pa.table({"chunk": asking["chunk"], "grams": asking["grams"], "logs": pa.array(each, pa.binary())})
+        return asking.select(["chunk", "cell"]).append_column("logs", pa.array([logs[np.searchsorted(wanted, g)].tobytes() for g in grams], pa.binary()))
 
-    return counts.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(score, "chunk long, grams binary, logs binary")
+    return counts.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(score, "chunk long, cell int, logs binary")
 
 
-def _score_chunk(texts: pa.Table, scores: pa.Table) -> pa.Table:
+def _score_chunk(texts: pa.Table, scores: pa.Table, cells: int) -> pa.Table:
     """log10 probability of each text of a chunk, its end included."""
-    keys, logs = _numbers(scores["grams"], np.uint64), _numbers(scores["logs"], np.float32).astype(np.float64)
-    order = np.argsort(keys)
-    keys, logs = keys[order], logs[order]
-    found = []
+    seen, parts = Tally(), []
     for packed, bounds in zip(texts["packed"].to_pylist(), texts["bounds"].to_pylist()):
         offsets = np.frombuffer(bounds, np.int64)
-        text, begins = spaced(np.frombuffer(pa.decompress(packed, offsets[-1], "zstd"), np.uint8), offsets)
+        text, begins = spaced(np.frombuffer(zstandard.decompress(packed), np.uint8), offsets)
+        seen.add(scored_grams(text, begins))
+        parts.append((text, begins, np.diff(offsets)))
+    keys = seen.merged()[0]
+    by = dict(zip(scores["cell"].to_pylist(), scores["logs"].to_pylist()))
+    order, found, _ = by_cell(keys, cells)
+    logs = np.empty(len(keys))
+    logs[order] = np.frombuffer(b"".join(map(by.__getitem__, found.tolist())), np.float32)
+    out = []
+    for text, begins, sizes in parts:
         each = logs[np.minimum(np.searchsorted(keys, byte_grams(text)), len(keys) - 1)]
         total = np.concatenate(([0.0], np.cumsum(each)))
-        found.append(total[begins - DEPTH + np.diff(offsets) + 1] - total[begins - DEPTH])
-    return pa.table({"_row": _numbers(texts["numbers"], np.int64), "score": np.concatenate(found)})
+        out.append(total[begins - DEPTH + sizes + 1] - total[begins - DEPTH])
+    return pa.table({"_row": np.frombuffer(b"".join(texts["numbers"].to_pylist()), np.int64), "score": np.concatenate(out)})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -300,8 +335,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     text = F.col("text").cast("string").alias("text")
     size = training.agg(F.sum(F.octet_length(text))).first()[0] or 0
     cells = min(max(LEAST_CELLS, size // CELL_BYTES), MOST_CELLS)
-    counts = stored(training.select(text).mapInArrow(lambda batches: _count(batches, cells), "key long, n long, cell int, keys binary, counts binary"), "training-counts")
-    words = stored(counts.where("cell is null").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    trained = training.select(text)
+    words = stored(trained.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    packed = "cell int, grams binary, counts binary"
+    counts = stored(trained.mapInArrow(lambda batches: _count_grams(batches, cells), packed).groupBy("cell").applyInArrow(_merge_cell, packed), "gram-counts")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("n") >= max(train_tokens * FREQUENT_SHARE, 1)).toArrow()
     keys, seen = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
@@ -317,9 +354,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             return pa.record_batch([pa.nulls(n, f.type) if f.name not in columns else columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
 
         def chunk_grams() -> Iterator[pa.RecordBatch]:
-            keys = grams.merged()[0]
-            order, found, bounds = by_cell(keys, cells)
-            yield filled(len(found), chunk=np.full(len(found), chunk), cell=found, grams=_blobs(keys[order], bounds))
+            found, packed, _ = packed_cells(grams.merged()[0], cells)
+            yield filled(len(found), chunk=np.full(len(found), chunk), cell=found, grams=packed)
 
         for batch in batches:
             for at, data, offsets in pieces(batch.column("text")):
@@ -337,7 +373,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 own = batch.column("row").slice(at, len(n))
                 yield filled(len(n), row=own, size=np.diff(offsets) + 1, n_tokens=n, hits=hits, found=found, rare=rare, times=times)
                 # The texts themselves travel in packed pieces.
-                yield filled(1, chunk=[chunk], packed=[pa.compress(data.tobytes(), "zstd", asbytes=True)], bounds=[offsets.tobytes()], numbers=[pc.struct_field(own, "_row").to_numpy().tobytes()])
+                yield filled(1, chunk=[chunk], packed=[zstandard.compress(data.tobytes())], bounds=[offsets.tobytes()], numbers=[pc.struct_field(own, "_row").to_numpy().tobytes()])
                 if held >= CHUNK_BYTES:
                     yield from chunk_grams()
                     chunk, held, grams = chunk + 1, 0, Tally()
@@ -349,9 +385,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     arrow = to_arrow_schema(schema)
     scored = stored(rows.mapInArrow(score, schema), "scored")
     numbered = scored.where("row is not null").select("row", F.col("row._row").alias("_row"), "size", "n_tokens", "hits", "found", "rare", "times")
-    logs = gram_scores(counts.where("cell is not null").select("cell", "keys", "counts"), scored.where("cell is not null").select("chunk", "cell", "grams"))
+    logs = gram_scores(counts, scored.where("cell is not null").select("chunk", "cell", "grams"))
     texts = scored.where("packed is not null").select("chunk", "packed", "bounds", "numbers")
-    scores = texts.groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInArrow(_score_chunk, "_row long, score double")
+    scores = texts.groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInArrow(lambda chunk, logs: _score_chunk(chunk, logs, cells), "_row long, score double")
     rare = (numbered.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("_row", F.col("w.rare").alias("key"), F.col("w.times").alias("times"))
             .join(words, "key").groupBy("_row").agg(F.sum("times").alias("more_hits"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
     smooth = F.log10(F.lit(float(train_tokens + distinct + 1)))
