@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsentry import schema as S
+from flowsentry import session as W
 from flowsentry.functions import rules as R
 from flowsentry.operators import distributions as DIST
 from flowsentry.operators import families as FAM
 from flowsentry.operators import filtering as FIL
+from flowsentry.operators import forest as FR
 from flowsentry.operators import metrics as M
 from flowsentry.operators import scaling as SC
 from flowsentry.plans import detector as D
+from flowsentry.plans import jobs as J
 from flowsentry.plans import sqltext as Q
 from flowsentry.plans.traffic import valid_with_flags
 from flowsentry.sources.tables import read_table
@@ -227,3 +230,51 @@ SELECT sensor_id, capture_day, attacks::BIGINT AS attacks, detected::BIGINT AS d
        (sum(detected) OVER (PARTITION BY sensor_id))::DOUBLE / sum(attacks) OVER (PARTITION BY sensor_id) AS sensor_rate
 FROM d
 """
+
+
+# ---------------------------------------------------------------- delay
+
+def detection_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and attack name: when the attack began, when the detector first raised an alert, and what passed before."""
+    valid = FAM.map_attack_family(FIL.filter_valid_connections(read_table(spark, root, "conn_test")))
+    attacks = valid.where(F.col("family").isin(*(f for f in S.ATTACK_FAMILIES if f != "normal"))).select("record_id", "sensor_id", "label", "captured_at").distinct()
+    alerts = (D.distinct_scores(read_table(spark, root, "detector_scores")).where(F.col("predicted") != "normal")
+              .groupBy("record_id").agg(F.min("scored_at").alias("alert_at")))
+    seen = attacks.join(alerts, "record_id", "left")
+    # Attacks are counted by minute first, so that a long attack doesn't meet in one task.
+    minutes = seen.groupBy("sensor_id", "label", F.date_trunc("minute", "captured_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("attacks"), F.min("captured_at").alias("first"), F.min("alert_at").alias("alert"))
+    first = minutes.groupBy("sensor_id", "label").agg(F.sum("attacks").alias("attacks"), F.min("first").alias("first_captured_at"), F.min("alert").alias("first_alert_at"))
+    key = lambda a, b: F.col(f"{a}.sensor_id").eqNullSafe(F.col(f"{b}.sensor_id")) & (F.col(f"{a}.label") == F.col(f"{b}.label"))
+    before = (attacks.alias("a").join(W.broadcast_if_small(first).alias("f"), key("a", "f"))
+              .groupBy("f.sensor_id", "f.label", "f.attacks", "first_captured_at", "first_alert_at")
+              .agg(F.count_if(F.col("first_alert_at").isNull() | (F.col("a.captured_at") < F.col("first_alert_at"))).alias("before_alert")))
+    return before.select("sensor_id", "label", "attacks", "first_captured_at", "first_alert_at",
+                         ((F.unix_micros("first_alert_at") - F.unix_micros("first_captured_at")) / 1e6).alias("delay_seconds"), "before_alert")
+
+
+DETECTION_DELAY_SQL = f"""
+WITH a AS (SELECT * FROM (SELECT DISTINCT record_id, sensor_id, label, captured_at, {Q.family_case()} AS family FROM conn_test WHERE {Q.VALID}) x
+           WHERE family IN ('DoS', 'Probe', 'R2L', 'U2R')),
+     s AS (SELECT record_id, min(scored_at) AS alert_at FROM (SELECT record_id, scored_at, {Q.cascade_case()} AS predicted FROM detector_scores WHERE probs IS NOT NULL) y
+           WHERE predicted <> 'normal' GROUP BY record_id),
+     f AS (SELECT sensor_id, label, count(*) AS attacks, min(captured_at) AS first_captured_at, min(alert_at) AS first_alert_at FROM a LEFT JOIN s USING (record_id) GROUP BY ALL)
+SELECT sensor_id, label, attacks::BIGINT AS attacks, first_captured_at, first_alert_at, (epoch_us(first_alert_at) - epoch_us(first_captured_at)) / 1e6 AS delay_seconds,
+       (SELECT count(*) FROM a WHERE a.sensor_id IS NOT DISTINCT FROM f.sensor_id AND a.label = f.label AND (first_alert_at IS NULL OR a.captured_at < first_alert_at))::BIGINT AS before_alert
+FROM f
+"""
+
+
+# ---------------------------------------------------------------- successor
+
+def compare_with_deployed(spark: SparkSession, root: str) -> DataFrame:
+    """The trained forest and each deployed version on the same connections, none of them from the training capture."""
+    pairs = D.evaluation_pairs(spark, root, version=None).select("record_id", "model_version", "actual", "predicted")
+    pairs = pairs.join(read_table(spark, root, "conn_train").select("record_id").distinct(), "record_id", "left_anti")
+    model = FR.DetectorModel.load(spark, f"{J.train_stage(spark, root)}/model")
+    test = spark.read.parquet(f"{J.prepare_stage(spark, root)}/features").where(F.col("split") == "test").dropDuplicates(["record_id"])
+    forest = J.score_prepared(model, test).select("record_id", R.threshold_class(F.col("probs"), model.classes).alias("forest"))
+    deployed, own = F.col("predicted") == F.col("actual"), F.col("forest") == F.col("actual")
+    return (pairs.join(forest, "record_id").groupBy("model_version", "actual")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.count_if(deployed).alias("deployed_correct"), F.count_if(own).alias("forest_correct"),
+                 F.count_if(deployed & ~own).alias("only_deployed"), F.count_if(own & ~deployed).alias("only_forest")))

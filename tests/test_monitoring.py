@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from flowsentry.operators import distributions as DIST
+from flowsentry.plans import archive as AR
+from flowsentry.plans import detector as D
 from flowsentry.plans import monitoring as MON
+from flowsentry.sources.tables import read_table
 
 from conftest import assert_same_rows
 
@@ -17,6 +21,7 @@ CASES = [
     ("alert_incidents", MON.ALERT_INCIDENTS_SQL),
     ("threshold_sweep", MON.THRESHOLD_SWEEP_SQL),
     ("detection_rate_by_sensor_day", MON.DETECTION_RATE_BY_SENSOR_DAY_SQL),
+    ("detection_delay", MON.DETECTION_DELAY_SQL),
 ]
 
 
@@ -53,3 +58,29 @@ def test_runs_cross_slices_and_end_with_a_pause(spark):
     events = spark.createDataFrame([(None, midnight + dt.timedelta(minutes=m)) for m in minutes], "sensor int, at timestamp")
     found = sorted(((r.started_at - midnight).total_seconds() / 60, (r.ended_at - midnight).total_seconds() / 60, r.records) for r in MON.runs(events, ["sensor"], "at", 30, slice_hours=1).collect())
     assert found == [(-95, -95, 1), (-60, 30, 4), (61, 91, 3)]
+
+
+def test_forest_beside_the_deployed_detector(spark, sf_small):
+    rows = MON.compare_with_deployed(spark, sf_small).collect()
+    assert all(r.deployed_correct - r.only_deployed == r.forest_correct - r.only_forest and r.pairs >= r.forest_correct for r in rows)
+    trained = {r.record_id for r in read_table(spark, sf_small, "conn_train").select("record_id").collect()}
+    pairs = Counter((r.model_version, r.actual) for r in D.evaluation_pairs(spark, sf_small, version=None).collect() if r.record_id not in trained)
+    assert {(r.model_version, r.actual): r.pairs for r in rows} == pairs
+
+
+def test_archive_grows_by_delivery(spark, sf_tiny, tmp_path, monkeypatch):
+    """Deliveries in two steps, one of them loaded again and one stopped before it is committed."""
+    rows, folder = read_table(spark, sf_tiny, "conn_test"), str(tmp_path / "archive")
+    early = rows.where("received_at < '2026-03-12'")
+    AR.add_deliveries(early, folder)
+    first = AR.delivery_report(spark, folder).collect()
+    AR.add_deliveries(early, folder)
+    assert sorted(AR.delivery_report(spark, folder).collect()) == sorted(first)
+    with monkeypatch.context() as patched:
+        patched.setattr(AR.W, "commit", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            AR.add_deliveries(rows.where("received_at < '2026-03-20'"), folder)
+    AR.add_deliveries(rows, folder)
+    assert_same_rows(AR.delivery_report(spark, folder), AR.UPDATE_CAPTURE_ARCHIVE_SQL, sf_tiny)
+    archived = AR.archived(spark, folder).select(*rows.columns)
+    assert archived.count() == rows.distinct().count() and archived.exceptAll(rows.distinct()).isEmpty()
