@@ -132,8 +132,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = C
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    return docs.join(benchmark_overlap(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that contain a benchmark item.
+
+    Texts are told apart by a 64-bit hash, so every row is judged by its own
+    text, whether it has a doc_id, shares one or repeats another row.  Null and
+    empty texts stay.
+    """
+    own = F.xxhash64(F.col("text").cast("string"))
+    found = benchmark_overlap(docs.select(own.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("hash")).distinct()
+    return docs.select(F.struct("*").alias("record"), own.alias("hash")).join(found, "hash", "left_anti").select("record.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

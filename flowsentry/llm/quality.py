@@ -150,6 +150,25 @@ def fit_quality(positives: np.ndarray, unlabelled: np.ndarray, seed: int = 2) ->
     return _train(positives, unlabelled, prior, seed)
 
 
+def _sample(rows: DataFrame, size: int) -> np.ndarray:
+    """Features of ``size`` rows, those whose hashed doc_id is smallest.
+
+    Only rows below a threshold that leaves about twice as many are sorted, so
+    what tasks send doesn't grow with the table.
+    """
+    share = min(1.0, (2 * size + 1000) / max(rows.count(), 1))
+    order = F.xxhash64("doc_id", F.lit(7))
+    few = rows.where(order <= int(share * (2 ** 64 - 2 ** 12)) - 2 ** 63).orderBy(order, "doc_id").limit(size).select("features").toPandas()["features"]
+    return np.stack(few.to_list()).astype(float) if len(few) else np.empty((0, len(FEATURES)))
+
+
+def learn_quality(rows: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
+    """Fit the model on featurised ``rows``, of which ``labels`` (doc_id, quality) names the trusted positives."""
+    known = rows.where("not held_out and doc_id is not null")
+    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    return fit_quality(_sample(known.join(trusted, "doc_id", "left_semi"), sample_rows), _sample(known, sample_rows))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``docs``.
 
@@ -159,11 +178,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     learn from, every score is 0.5.  Rows without doc_id are scored as well.
     """
     rows = stored(featurise(docs), "text-features")
-    known = rows.where("not held_out and doc_id is not null")
-    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    sample = lambda df: df.orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(sample_rows).select("features").toPandas()["features"]
-    matrix = lambda column: np.stack(column.to_list()).astype(float) if len(column) else np.empty((0, len(FEATURES)))
-    model = docs.sparkSession.sparkContext.broadcast(fit_quality(matrix(sample(known.join(trusted, "doc_id", "left_semi"))), matrix(sample(known))))
+    model = docs.sparkSession.sparkContext.broadcast(learn_quality(rows, labels, sample_rows))
 
     @F.pandas_udf("double")
     def score(features: pd.Series) -> pd.Series:
@@ -175,9 +190,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the model rejects."""
-    rejected = score_quality(docs, labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that the model rejects.
+
+    Every row is judged by its own text, whether it has a doc_id, shares one or
+    repeats another row.  Null and empty texts are judged as texts without
+    words.  If there is nothing to learn from, all rows stay.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(learn_quality(stored(featurise(docs), "text-features"), labels))
+    if model.value is None:
+        return docs
+
+    @F.arrow_udf("boolean")
+    def good(text: pa.Array) -> pa.Array:
+        found = [model.value.scores(text_features(data, offsets).astype(np.float32).astype(float)) for _, data, offsets in pieces(text)]
+        return pa.array(np.concatenate(found) >= KEEP_SCORE if found else [], pa.bool_())
+
+    return docs.where(good(F.col("text").cast("string")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
