@@ -6,12 +6,13 @@
    dealt into 14 bands of 4.  Texts at similarity 0.8 share a band with
    probability 0.999.
 3. In each of two rounds one text leads each band, and every text is checked
-   against the most similar leader of its bands by exact weighted Jaccard
+   against the leader that it shares most bands with, by exact weighted Jaccard
    similarity.  Links join texts into classes, so a large group of near copies
    takes a few comparisons per text.
-4. The members of a band that still lie in different classes get sketches of
-   1,024 bits, which tell a similarity of 0.8 from 0.6 almost surely.  Only
-   pairs whose sketches agree leave the join and are checked exactly.
+4. Bands whose members still lie in different classes are compared in full:
+   members outside the band's largest class meet all others, in cells of a
+   bounded size.  A cell only returns links that join classes, so a loose group
+   of copies yields no more links than texts.
 
 Exact copies are folded into one text before step 3, so a text repeated a
 million times costs one comparison.  Whole texts are read; nothing is capped.
@@ -25,12 +26,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from flowsentry.llm.components import components
-from flowsentry.llm.store import read, stored
-from flowsentry.llm.text_words import hash_words, pieces, shingles
+from flowsentry.llm.store import Tables, read, stored
+from flowsentry.llm.text_words import hash_words, mix, pieces, shingles
 from flowsentry.llm.weighted_sampling import WeightedSampler
 
 SHINGLE_WORDS = 5
@@ -40,8 +42,8 @@ BANDS, ROWS = 14, 4
 STAR_ROUNDS = 2
 #: Three standard deviations of the similarity that 56 samples estimate; pairs further below aren't compared.
 SAMPLING_ERROR = 0.16
-#: Bits of a sketch, one from each of as many samples, and three and a half standard deviations of their estimate at 0.8.
-SKETCH_BITS, SKETCH_ERROR, EARLY_ERROR = 1024, 0.066, 0.106
+#: Shingles on each side of a cell in which the members of a band are compared.
+CELL_SHINGLES = 1 << 20
 #: A shingle weighs less from this share of the distinct texts on, and from this many at least.
 COMMON_SHARE, COMMON_TEXTS = 0.05, 20
 _COUNTERS = 1 << 17
@@ -72,7 +74,7 @@ def _shingle_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch({"kind": pa.array(np.zeros(len(used), np.int32)), "key": used, "n": counters[used]})
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(docs: DataFrame, tables: Tables) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of common shingles and their weights between 0.05 and 1.
 
     Near copies mostly share their smallest shingle, so texts are told apart
@@ -81,7 +83,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     are then counted exactly.  At most (shingles of a mean text) / 0.05 hashes
     can be common, whatever the size of the corpus.
     """
-    counted = stored(docs.mapInArrow(_shingle_counters, "kind int, key long, n long")
+    counted = tables.stored(docs.mapInArrow(_shingle_counters, "kind int, key long, n long")
                      .groupBy("kind", "key").agg(F.sum("n").alias("n")), "shingle-counters")
     texts = counted.where("kind = 1").count()
     least = max(COMMON_TEXTS, COMMON_SHARE * texts)
@@ -125,24 +127,32 @@ def _weigh(text: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.
 
 
 def _signatures(docs: DataFrame, common) -> DataFrame:
-    """(doc_id, copy, samples) of each document; equal texts have the same ``copy``."""
+    """(doc_id, copy, size, samples, keys) of each document; equal texts have the same ``copy``.
+
+    ``samples`` holds the lowest byte of each sample, ``keys`` a hash of each band of whole samples.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(BANDS * ROWS)
         order = np.uint64(0x9E3779B97F4A7C13)
+        powers = np.multiply.accumulate(np.full(ROWS, order))
         for ids, texts in _texts(batches):
-            copies, samples = [], []
+            copies, samples, keys = [], [], []
             for text in texts:
                 if not len(text):
                     copies.append(None)
                     samples.append(None)
+                    keys.append(None)
                     continue
                 places = np.arange(1, len(text) + 1, dtype=np.uint64) * order
                 copies.append(f"{int((text * places).sum()):016x}{int((text ^ places).sum()):016x}")
-                samples.append(_signed(sampler.sample(*_weigh(text, common.value))))
-            yield pa.record_batch([ids, pa.array(copies, pa.string()), pa.array(samples, pa.list_(pa.int64()))], names=["doc_id", "copy", "samples"])
+                drawn = sampler.sample(*_weigh(text, common.value))
+                samples.append(drawn.astype(np.uint8).tobytes())
+                keys.append(_signed(mix((drawn.reshape(BANDS, ROWS) * powers).sum(axis=1, dtype=np.uint64))))
+            yield pa.record_batch([ids, pa.array(copies, pa.string()), pa.array([len(t) for t in texts], pa.int64()), pa.array(samples, pa.binary()),
+                                   pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "copy", "size", "samples", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, copy string, samples array<long>")
+    return docs.mapInArrow(run, "doc_id long, copy string, size long, samples binary, keys array<long>")
 
 
 def _vectors(docs: DataFrame, common) -> DataFrame:
@@ -159,18 +169,6 @@ def _vectors(docs: DataFrame, common) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, vector binary")
 
 
-def _sketches(docs: DataFrame, common) -> DataFrame:
-    """(doc_id, sketch) with the lowest bit of each of ``SKETCH_BITS`` samples, 64 bits a number."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = WeightedSampler(SKETCH_BITS, seed=6)
-        for ids, texts in _texts(batches):
-            bits = [np.packbits((sampler.sample(*_weigh(text, common.value)) & np.uint64(1)).astype(bool)).view(np.int64) for text in texts]
-            yield pa.record_batch([ids, pa.array(bits, pa.list_(pa.int64()))], names=["doc_id", "sketch"])
-
-    return docs.mapInArrow(run, "doc_id long, sketch array<long>")
-
-
 def weighted_jaccard(a: bytes, b: bytes) -> float:
     """Sum of the smaller weights over the sum of the larger ones."""
     parts = []
@@ -185,35 +183,118 @@ def weighted_jaccard(a: bytes, b: bytes) -> float:
     return float(both / (wa.sum(dtype=float) + wb.sum(dtype=float) - both))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, common, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose exact weighted Jaccard similarity is high enough."""
+@F.pandas_udf(DoubleType())
+def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Share of equal samples, which estimates the similarity."""
+    both = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, BANDS * ROWS) for x in (a, b)]
+    return pd.Series((both[0] == both[1]).mean(axis=1), dtype=float)
 
-    @F.pandas_udf("double")
-    def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([weighted_jaccard(x, y) for x, y in zip(a, b)], dtype=float)
 
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b"))).distinct()
-    vectors = stored(_vectors(docs.join(named, "doc_id", "left_semi").select("doc_id", "text"), common), "vectors")
-    left = vectors.select(F.col("doc_id").alias("a"), F.col("vector").alias("va"))
-    right = vectors.select(F.col("doc_id").alias("b"), F.col("vector").alias("vb"))
-    return stored(pairs.join(left, "a").join(right, "b").where(jaccard("va", "vb") >= similarity).select("a", "b"), "near")
+@F.pandas_udf(DoubleType())
+def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([weighted_jaccard(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-def _agreement(a: str, b: str) -> Column:
-    """Share of equal samples, which estimates the similarity."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x) / (BANDS * ROWS)
+def _both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with ``column`` of both documents as ``left`` and ``right``."""
+    return (pairs.join(table.select(F.col("doc_id").alias("a"), F.col(column).alias("left")), "a")
+            .join(table.select(F.col("doc_id").alias("b"), F.col(column).alias("right")), "b"))
+
+
+def _leader_links(placed: DataFrame, signed: DataFrame, docs: DataFrame, common, similarity: float, turn: int, tables: Tables) -> DataFrame:
+    """Links (a, b) of texts to the leader of another class that they share most bands with."""
+    heads = placed.groupBy("band", "key").agg(F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(turn))).alias("head"))
+    met = (placed.join(heads, ["band", "key"]).where("component != head.component")
+           .groupBy(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).count()
+           .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    with Tables(docs.sparkSession) as passing:
+        pairs = passing.stored(_both_sides(met, signed, "samples").where(_agreement("left", "right") >= similarity - SAMPLING_ERROR).select("a", "b"), "pairs")
+        named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        vectors = passing.stored(_vectors(docs.join(named, "doc_id", "left_semi"), common), "vectors")
+        return tables.stored(_both_sides(pairs, vectors, "vector").where(_similarity("left", "right") >= similarity).select("a", "b"), "near")
 
 
-def _sketches_agree(a: str, b: str, similarity: float) -> Column:
-    """Whether two sketches suggest ``similarity``: different sets agree in half of their bits.
+def _cells(placed: DataFrame) -> DataFrame:
+    """Members of bands that hold several classes, dealt into cells (band, key, i, j).
 
-    The first half of the bits rules out most pairs in compiled code, with a
-    margin of four standard deviations; the rest are compared in full.
+    Members outside the band's largest class are strays.  Each pair of a stray
+    and another member meets in one cell, where the stray asks and the other
+    answers.  A band of ordinary size is one cell, and each member is sent once.
     """
-    half = SKETCH_BITS // 2
-    early = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(half // 64)), F.lit(0))
-    differ = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    return (early <= half * (1 - similarity + EARLY_ERROR) / 2) & (differ <= SKETCH_BITS * (1 - similarity + SKETCH_ERROR) / 2)
+    classes = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    bands = (classes.groupBy("band", "key").agg(F.max(F.struct("n", "component", "size")).alias("main"), F.sum("size").alias("total"), F.count("*").alias("classes"))
+             .where("classes > 1")
+             .select("band", "key", F.col("main.component").alias("main"), F.ceil((F.col("total") - F.col("main.size")) / CELL_SHINGLES).alias("rows"),
+                     F.ceil(F.col("total") / CELL_SHINGLES).alias("columns")))
+    member = (placed.join(bands, ["band", "key"]).withColumn("stray", F.col("component") != F.col("main"))
+              .withColumn("row", F.pmod(F.xxhash64("doc_id"), "rows")).withColumn("column", F.pmod(F.xxhash64("doc_id", F.lit(1)), "columns")))
+    cell = lambda i, j, asks, answers: F.struct(i.alias("i"), j.alias("j"), asks.alias("asks"), answers.alias("answers"))
+    answering = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1),
+                            lambda i: cell(i, F.col("column"), F.col("stray") & (i == F.col("row")), F.lit(True)))
+    asking = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda j: F.col("stray") & (j != F.col("column"))),
+                         lambda j: cell(F.col("row"), j, F.lit(True), F.lit(False)))
+    return member.select("band", "key", "doc_id", "component", "stray", F.explode(F.concat(answering, asking)).alias("cell")).select(
+        "band", "key", "cell.*", "doc_id", "component", "stray")
+
+
+def cell_links(cell: pa.Table, similarity: float) -> list[tuple[int, int]]:
+    """Links between classes of one cell; texts that links join count as one class from then on."""
+    ids, asks, answers, stray = (cell.column(c).to_numpy() for c in ("doc_id", "asks", "answers", "stray"))
+    classes = cell.column("component").to_numpy().copy()
+    band = int(cell.column("band")[0].as_py())
+    samples = np.frombuffer(b"".join(cell.column("samples").to_pylist()), np.uint8).reshape(len(ids), BANDS * ROWS)
+    vectors = cell.column("vector").to_pylist()
+    elements = [np.frombuffer(v, np.uint32, len(v) // 8) for v in vectors]
+    weights = [np.frombuffer(v, np.float32, len(v) // 8, len(v) // 2) for v in vectors]
+    totals = np.array([w.sum(dtype=float) for w in weights])
+    places, links = None, []
+    for a in np.flatnonzero(asks):
+        # A pair of strays is compared once, and any pair only in the first band that it shares.
+        others = np.flatnonzero(answers & (classes != classes[a]) & (~stray | (ids > ids[a]))
+                                & (np.minimum(totals, totals[a]) >= similarity * np.maximum(totals, totals[a]) * (1 - 1e-6)))
+        if len(others):
+            same = samples[others] == samples[a]
+            first = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            others = others[(first == band) & (same.mean(axis=1) >= similarity - SAMPLING_ERROR)]
+        if not len(others):
+            continue
+        if places is None:
+            known, inverse = np.unique(np.concatenate(elements), return_inverse=True)
+            places = np.split(inverse, np.cumsum([len(e) for e in elements])[:-1])
+            own = np.zeros(len(known), np.float32)
+        own[places[a]] = weights[a]
+        starts = np.cumsum([0] + [len(places[b]) for b in others[:-1]])
+        smaller = np.minimum(own[np.concatenate([places[b] for b in others])], np.concatenate([weights[b] for b in others]))
+        shared = np.add.reduceat(smaller, starts, dtype=float)
+        own[places[a]] = 0
+        for b in others[shared >= similarity * (totals[a] + totals[others] - shared)]:
+            if classes[b] != classes[a]:
+                links.append((int(ids[a]), int(ids[b])))
+                classes[classes == classes[b]] = classes[a]
+    return links
+
+
+def _links_of_cells(similarity: float):
+    """Links of all cells of a partition that is sorted by cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current, links = [], None, []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            cells = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("band", "key", "i", "j")])
+            edges = [0, *(np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+            for start, end in zip(edges, edges[1:]):
+                if held and tuple(cells[:, start]) != current:
+                    links += cell_links(pa.Table.from_batches(held), similarity)
+                    held = []
+                current = tuple(cells[:, start])
+                held.append(batch.slice(start, end - start))
+        if held:
+            links += cell_links(pa.Table.from_batches(held), similarity)
+        yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -224,51 +305,40 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shingle.  Null, empty and blank texts are alike to nothing and stay alone.
     Rows that repeat a doc_id count once; rows without doc_id can't be named
     and take no part.  An empty table gives an empty result.
+
+    The result is a table in the session's shared folder; all other tables
+    written on the way are deleted.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
-    signed = stored(_signatures(docs, common), "signatures")
-
-    copies = stored(signed.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
-    firsts = signed.join(copies.select(F.col("first").alias("doc_id"), "copy"), ["doc_id", "copy"])
-    banded = firsts.select("doc_id", "samples", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.slice("samples", i * ROWS + 1, ROWS)))).alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(banded.join(shared, ["band", "key"]), "bands")
-
-    near, placed = None, members.withColumn("component", F.col("doc_id"))
-    for turn in range(STAR_ROUNDS):
-        heads = placed.groupBy("band", "key").agg(F.min_by(F.struct("doc_id", "component", "samples"), F.xxhash64("doc_id", F.lit(turn))).alias("head"))
-        links = (placed.join(heads, ["band", "key"]).where("component != head.component")
-                 .select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"), _agreement("samples", "head.samples").alias("alike"))
-                 .where(F.col("alike") >= similarity - SAMPLING_ERROR).groupBy("a").agg(F.max_by("b", "alike").alias("b")))
-        found = _verified(stored(links, "star-links"), docs, common, similarity)
-        near = found if near is None else near.union(found)
-        classes = components(near)
-        placed = stored(members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
-    # Members outside a band's main class meet all members of other classes.
-    main = placed.groupBy("band", "key").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_bands = stored(placed.drop("samples").join(main.select("band", "key", "main"), ["band", "key"]), "open-bands")
-    sketches = stored(_sketches(docs.join(open_bands.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text"), common), "sketches")
-    keys = (open_bands.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("band", "key"))).alias("keys"))
-            .select("doc_id", F.array(*[F.try_element_at("keys", F.lit(k)) for k in range(BANDS)]).alias("keys")))
-    sketched = stored(open_bands.join(sketches.join(keys, "doc_id"), "doc_id"), "sketched")
-    side = lambda n: sketched.select("band", "key", "main", *[F.col(c).alias(c + n) for c in ("doc_id", "component", "sketch", "keys")])
-    # A pair leaves the join once: in the first band that it shares, and in one order.
-    first_shared = F.array_position(F.zip_with("keys1", "keys2", lambda x, y: x == y), True) == F.col("band") + 1
-    rest = (side("1").where("component1 != main").join(side("2").drop("main"), ["band", "key"])
-            .where("component1 != component2 and (component2 = main or doc_id1 < doc_id2)")
-            .where(_sketches_agree("sketch1", "sketch2", similarity)).where(first_shared)
-            .select(F.col("doc_id1").alias("a"), F.col("doc_id2").alias("b")))
-    rest = stored(rest, "rest")
-    if not rest.isEmpty():
-        classes = components(near.union(_verified(rest, docs, common, similarity)))
-
-    class_of_copy = (copies.join(classes.withColumnRenamed("node", "first"), "first", "left")
-                     .select("copy", F.coalesce("component", "first").alias("class_id"), "n", (F.coalesce("component", "first") != F.col("first")).alias("linked"))
-                     .where("n > 1 or linked"))
-    return (signed.select("doc_id", "copy").join(class_of_copy, "copy", "left")
-            .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "doc_id")).alias("class_id")))
+    with Tables(docs.sparkSession) as tables:
+        common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, tables))
+        signed = tables.stored(_signatures(docs, common), "signatures")
+        copies = tables.stored(signed.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
+        firsts = tables.stored(signed.join(copies.select(F.col("first").alias("doc_id"), "copy"), ["doc_id", "copy"]).dropDuplicates(["doc_id", "copy"]), "firsts")
+        banded = firsts.select("doc_id", "size", F.posexplode("keys").alias("band", "key"))
+        shared = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        members = tables.stored(banded.join(shared, ["band", "key"]), "bands")
+
+        near, placed = None, members.withColumn("component", F.col("doc_id"))
+        for turn in range(STAR_ROUNDS):
+            found = _leader_links(placed, firsts, docs, common, similarity, turn, tables)
+            near = found if near is None else near.union(found)
+            classes = components(near, tables)
+            placed = tables.stored(members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                                   .withColumn("component", F.coalesce("component", "doc_id")), "placed")
+        cells = tables.stored(_cells(placed), "cells")
+        asked = docs.join(cells.select("doc_id").distinct(), "doc_id", "left_semi")
+        texts = _vectors(asked, common).join(firsts.select("doc_id", "samples"), "doc_id")
+        rest = tables.stored(cells.join(texts, "doc_id").repartition("band", "key", "i", "j").sortWithinPartitions("band", "key", "i", "j")
+                             .mapInArrow(_links_of_cells(similarity), "a long, b long"), "rest")
+        if not rest.isEmpty():
+            classes = components(near.union(rest), tables)
+
+        class_of_copy = (copies.join(classes.withColumnRenamed("node", "first"), "first", "left")
+                         .select("copy", F.coalesce("component", "first").alias("class_id"), "n", (F.coalesce("component", "first") != F.col("first")).alias("linked"))
+                         .where("n > 1 or linked"))
+        return stored(signed.select("doc_id", "copy").join(class_of_copy, "copy", "left")
+                      .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "doc_id")).alias("class_id")), "near-duplicates")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -278,12 +348,12 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     kept, whether they share a doc_id, differ in it or have none.  Null, empty
     and blank texts are alike to nothing and all stay.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    classes = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
-    ids = numbered.select("_row", F.col("doc_id").cast("long").alias("_id"))
-    first = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row")).alias("first")
-    kept = classes.join(ids, "_row").groupBy("class_id").agg(first).select("first._row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    classes = near_duplicates(numbered.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number"), "class_id")
+    ids = numbered.select("number", F.col("row.doc_id").cast("long").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")).alias("first")
+    kept = classes.join(ids, "number").groupBy("class_id").agg(first).select("first.number")
+    return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
