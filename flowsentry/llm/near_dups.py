@@ -11,8 +11,9 @@
    takes a few comparisons per text.
 4. Bands whose members still lie in different classes are compared in full:
    members outside the band's largest class meet all others, in cells of a
-   bounded size.  A cell only returns links that join classes, so a loose group
-   of copies yields no more links than texts.
+   bounded size.  Samples first show which members have a likely partner; only
+   their shingles are fetched.  A cell returns only links that join classes, so
+   a loose group of copies yields no more links than texts.
 
 Exact copies are folded into one text before step 3, so a text repeated a
 million times costs one comparison.  Whole texts are read; nothing is capped.
@@ -21,14 +22,14 @@ million times costs one comparison.  Whole texts are read; nothing is capped.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
 from flowsentry.llm.components import components
 from flowsentry.llm.store import Tables, read, stored
@@ -47,6 +48,10 @@ CELL_SHINGLES = 1 << 20
 #: A shingle weighs less from this share of the distinct texts on, and from this many at least.
 COMMON_SHARE, COMMON_TEXTS = 0.05, 20
 _COUNTERS = 1 << 17
+#: Slots of the bitmap that marks documents.
+ID_SLOTS = 1 << 24
+#: What names a cell.
+CELL = ("band", "key", "i", "j")
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -155,18 +160,34 @@ def _signatures(docs: DataFrame, common) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, copy string, size long, samples binary, keys array<long>")
 
 
-def _vectors(docs: DataFrame, common) -> DataFrame:
-    """(doc_id, vector) with the sorted shingles, 32 bits each, and their weights."""
+def _vectors(docs: DataFrame, ids: DataFrame, common) -> DataFrame:
+    """(doc_id, vector) with the sorted shingles, 32 bits each, and their weights, of the documents in ``ids``.
+
+    A bitmap of fixed size, two megabytes, tells most other documents apart
+    where the texts are read, so texts aren't shuffled.  The few others that
+    pass fall out when the result is joined by doc_id.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    words = (ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 5).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toPandas())
+    bitmap = np.zeros(ID_SLOTS // 32, dtype=np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap.astype(np.uint32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _texts(batches):
+        def asked() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = batch.column("slot").to_numpy()
+                yield batch.filter(pa.array((shared.value[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 == 1))
+
+        for found, texts in _texts(asked()):
             out = []
             for text in texts:
                 elements, weights = _weigh(text, common.value)
                 out.append((elements >> np.uint64(32)).astype(np.uint32).tobytes() + weights.astype(np.float32).tobytes())
-            yield pa.record_batch([ids, pa.array(out, pa.binary())], names=["doc_id", "vector"])
+            yield pa.record_batch([found, pa.array(out, pa.binary())], names=["doc_id", "vector"])
 
-    return docs.mapInArrow(run, "doc_id long, vector binary")
+    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, vector binary")
 
 
 def weighted_jaccard(a: bytes, b: bytes) -> float:
@@ -209,8 +230,8 @@ def _leader_links(placed: DataFrame, signed: DataFrame, docs: DataFrame, common,
            .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
     with Tables(docs.sparkSession) as passing:
         pairs = passing.stored(_both_sides(met, signed, "samples").where(_agreement("left", "right") >= similarity - SAMPLING_ERROR).select("a", "b"), "pairs")
-        named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        vectors = passing.stored(_vectors(docs.join(named, "doc_id", "left_semi"), common), "vectors")
+        named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+        vectors = passing.stored(_vectors(docs, named, common), "vectors")
         return tables.stored(_both_sides(pairs, vectors, "vector").where(_similarity("left", "right") >= similarity).select("a", "b"), "near")
 
 
@@ -237,25 +258,46 @@ def _cells(placed: DataFrame) -> DataFrame:
         "band", "key", "cell.*", "doc_id", "component", "stray")
 
 
-def cell_links(cell: pa.Table, similarity: float) -> list[tuple[int, int]]:
-    """Links between classes of one cell; texts that links join count as one class from then on."""
-    ids, asks, answers, stray = (cell.column(c).to_numpy() for c in ("doc_id", "asks", "answers", "stray"))
-    classes = cell.column("component").to_numpy().copy()
-    band = int(cell.column("band")[0].as_py())
+def _likely_partners(ids, classes, answers, stray, samples, band: int, a: int, similarity: float) -> np.ndarray:
+    """The members that member ``a`` of a cell has to be compared with.
+
+    A pair of strays is compared once, and any pair only in the first band that it shares.
+    """
+    others = np.flatnonzero(answers & (classes != classes[a]) & (~stray | (ids > ids[a])))
+    same = samples[others] == samples[a]
+    first = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+    return others[(first == band) & (same.mean(axis=1) >= similarity - SAMPLING_ERROR)]
+
+
+def _members(cell: pa.Table) -> tuple:
+    """Columns of a cell as ``_likely_partners`` takes them; the classes may be changed."""
+    ids, classes, answers, stray = (cell.column(c).to_numpy() for c in ("doc_id", "component", "answers", "stray"))
     samples = np.frombuffer(b"".join(cell.column("samples").to_pylist()), np.uint8).reshape(len(ids), BANDS * ROWS)
+    return ids, classes.copy(), answers, stray, samples, int(cell.column("band")[0].as_py())
+
+
+def likely_members(cell: pa.Table, similarity: float) -> pa.Table:
+    """The rows of a cell that have a likely partner in it, told by samples alone."""
+    members = _members(cell)
+    wanted = np.zeros(cell.num_rows, dtype=bool)
+    for a in np.flatnonzero(cell.column("asks").to_numpy()):
+        partners = _likely_partners(*members, a, similarity)
+        wanted[partners] = True
+        wanted[a] |= len(partners) > 0
+    return cell.filter(pa.array(wanted))
+
+
+def cell_links(cell: pa.Table, similarity: float) -> pa.Table:
+    """Links (a, b) between classes of one cell; texts that links join count as one class from then on."""
+    members = _members(cell)
+    ids, classes = members[:2]
     vectors = cell.column("vector").to_pylist()
     elements = [np.frombuffer(v, np.uint32, len(v) // 8) for v in vectors]
     weights = [np.frombuffer(v, np.float32, len(v) // 8, len(v) // 2) for v in vectors]
     totals = np.array([w.sum(dtype=float) for w in weights])
     places, links = None, []
-    for a in np.flatnonzero(asks):
-        # A pair of strays is compared once, and any pair only in the first band that it shares.
-        others = np.flatnonzero(answers & (classes != classes[a]) & (~stray | (ids > ids[a]))
-                                & (np.minimum(totals, totals[a]) >= similarity * np.maximum(totals, totals[a]) * (1 - 1e-6)))
-        if len(others):
-            same = samples[others] == samples[a]
-            first = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
-            others = others[(first == band) & (same.mean(axis=1) >= similarity - SAMPLING_ERROR)]
+    for a in np.flatnonzero(cell.column("asks").to_numpy()):
+        others = _likely_partners(*members, a, similarity)
         if not len(others):
             continue
         if places is None:
@@ -271,30 +313,32 @@ def cell_links(cell: pa.Table, similarity: float) -> list[tuple[int, int]]:
             if classes[b] != classes[a]:
                 links.append((int(ids[a]), int(ids[b])))
                 classes[classes == classes[b]] = classes[a]
-    return links
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _links_of_cells(similarity: float):
-    """Links of all cells of a partition that is sorted by cell."""
+def _each_cell(cells: DataFrame, work: Callable[[pa.Table, float], pa.Table], similarity: float, schema: StructType | str) -> DataFrame:
+    """The rows that ``work`` returns for each whole cell of ``cells``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, current, links = [], None, []
+        held, current = [], None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            cells = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("band", "key", "i", "j")])
-            edges = [0, *(np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+            cell = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in CELL])
+            edges = [0, *(np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+            done = []
             for start, end in zip(edges, edges[1:]):
-                if held and tuple(cells[:, start]) != current:
-                    links += cell_links(pa.Table.from_batches(held), similarity)
+                if held and tuple(cell[:, start]) != current:
+                    done.append(work(pa.Table.from_batches(held), similarity))
                     held = []
-                current = tuple(cells[:, start])
+                current = tuple(cell[:, start])
                 held.append(batch.slice(start, end - start))
+            if done:
+                yield from pa.concat_tables(done).combine_chunks().to_batches()
         if held:
-            links += cell_links(pa.Table.from_batches(held), similarity)
-        yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+            yield from work(pa.Table.from_batches(held), similarity).combine_chunks().to_batches()
 
-    return run
+    return cells.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(run, schema)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -326,11 +370,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             classes = components(near, tables)
             placed = tables.stored(members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                                    .withColumn("component", F.coalesce("component", "doc_id")), "placed")
-        cells = tables.stored(_cells(placed), "cells")
-        asked = docs.join(cells.select("doc_id").distinct(), "doc_id", "left_semi")
-        texts = _vectors(asked, common).join(firsts.select("doc_id", "samples"), "doc_id")
-        rest = tables.stored(cells.join(texts, "doc_id").repartition("band", "key", "i", "j").sortWithinPartitions("band", "key", "i", "j")
-                             .mapInArrow(_links_of_cells(similarity), "a long, b long"), "rest")
+        sampled = _cells(placed).join(firsts.select("doc_id", "samples"), "doc_id")
+        cells = tables.stored(_each_cell(sampled, likely_members, similarity, sampled.schema), "cells")
+        rest = tables.stored(_each_cell(cells.join(_vectors(docs, cells, common), "doc_id"), cell_links, similarity, "a long, b long"), "rest")
         if not rest.isEmpty():
             classes = components(near.union(rest), tables)
 
