@@ -30,6 +30,7 @@ from flowsentry.operators import scaling as SC
 from flowsentry.operators.assembly import FeatureEncoder
 from flowsentry.plans.traffic import valid_with_flags, write_run_metadata
 from flowsentry.sources import capture_text as CT
+from flowsentry.sources.feature_csv import read_feature_csv, write_feature_csv
 from flowsentry.sources.tables import captures_workspace, read_table, table_path
 
 NUM = S.NUMERIC_FEATURES
@@ -116,6 +117,21 @@ def prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/features").select("record_id", "split", "family", "features")
 
 
+def export_feature_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared tables as CSV files, one folder a split, read back from those files."""
+    prepared = prepare_stage(spark, root)
+    names = FeatureEncoder.load(spark, f"{prepared}/encoder").feature_names()
+    splits = ("train", "val", "test")
+
+    def build(run: str) -> None:
+        for split in splits:
+            write_feature_csv(spark, f"{prepared}/features", names, split, f"{run}/{split}")
+
+    run = _run_stage(spark, _stage(spark, root, "feature_csv", PREPARED), build)
+    parts = [read_feature_csv(spark, f"{run}/{split}", len(names)).withColumn("split", F.lit(split)) for split in splits]
+    return parts[0].union(parts[1]).union(parts[2]).select("record_id", "split", "attack", "features")
+
+
 def valid_log_records(lines: DataFrame) -> DataFrame:
     """Valid connections of capture lines, with flags and family."""
     return FAM.map_attack_family(FIL.derive_flags(FIL.filter_valid_connections(CT.parse_capture_lines(lines))))
