@@ -34,6 +34,7 @@ from flowsentry.sources.feature_csv import read_feature_csv, write_feature_csv
 from flowsentry.sources.tables import captures_workspace, read_table, table_path
 
 NUM = S.NUMERIC_FEATURES
+TRAINING_SPLITS = ("train", "val")
 TOP_K = 25
 #: The first capture day of the test log.
 TEST_LOG_FROM = "2026-03-16"
@@ -78,35 +79,51 @@ def _run_stage(spark: SparkSession, stage: str, build) -> str:
 
 # ---------------------------------------------------------------- prepare
 
-def prepare_tables(spark: SparkSession, train: DataFrame, test: DataFrame, run: str, key: str = "record_id", preset: Preset = PREPARED) -> None:
-    """Write feature tables, encoder state and metadata below ``run``.
+def prepare_training(spark: SparkSession, train: DataFrame, run: str, key: str = "record_id", preset: Preset = PREPARED) -> FeatureEncoder:
+    """Write train and validation feature tables, encoder state and metadata below ``run``.
 
-    Both inputs are valid rows with flags and family.  Training rows are read
-    once and written down, as everything is fitted on them; test rows are read
-    once for their range and once to be written.
+    ``train`` holds valid rows with flags and family.  They are read once and
+    written down, as everything is fitted on them.  Each split is written by
+    itself, so that Spark needn't sort the wide feature rows by split.
     """
     train.select(key, *S.CATEGORICAL_FIELDS, *NUM, "family").write.parquet(f"{run}/valid_training_rows")
     rows = spark.read.parquet(f"{run}/valid_training_rows")
-    split = SMP.stratified_split(rows, id_col=key)
-    if preset.fit_on_train:
-        split.write.parquet(f"{run}/split_rows")
-        split = spark.read.parquet(f"{run}/split_rows")
-        rows = split.where(F.col("split") == "train")
-    encoder = FeatureEncoder.fit(rows)
+    SMP.stratified_split(rows, id_col=key).write.parquet(f"{run}/split_rows")
+    split = spark.read.parquet(f"{run}/split_rows")
+    encoder = FeatureEncoder.fit(split.where(F.col("split") == "train") if preset.fit_on_train else rows)
     encoder.save(spark, f"{run}/encoder")
     write_run_metadata(spark, f"{run}/metadata")
-    features = split.select(key, "split", "family", encoder.array(split).alias("features"), F.lit(None).cast("array<double>").alias("training_range"))
+    for name in TRAINING_SPLITS:
+        features = split.where(F.col("split") == name).select(key, "family", encoder.array(split).alias("features"), F.lit(None).cast("array<double>").alias("training_range"))
+        features.write.parquet(f"{run}/features/split={name}")
+    return encoder
+
+
+def prepare_test(test: DataFrame, encoder: FeatureEncoder, run: str, key: str = "record_id", preset: Preset = PREPARED) -> None:
+    """Write the feature table of the valid rows ``test`` below ``run``; they are read once for their range and once to be written."""
     own_range = SC.fit_numeric_stats(test, NUM) if preset.own_range else None
     by_training = F.array(*SC.minmax_columns(test, NUM, encoder.stats.min, encoder.stats.max)) if preset.own_range and not preset.scored_by_own_range else F.lit(None)
-    tested = test.select(key, F.lit("test").alias("split"), "family", encoder.array(test, minmax=own_range).alias("features"), by_training.cast("array<double>").alias("training_range"))
-    features.unionByName(tested).write.partitionBy("split").parquet(f"{run}/features")
+    tested = test.select(key, "family", encoder.array(test, minmax=own_range).alias("features"), by_training.cast("array<double>").alias("training_range"))
+    tested.write.parquet(f"{run}/features/split=test")
+
+
+def training_stage(spark: SparkSession, root: str, preset: Preset = PREPARED) -> str:
+    """Feature tables for train and val with the fitted encoder state: all that a forest is trained on."""
+    return _run_stage(spark, _stage(spark, root, "prepare-training", preset),
+                      lambda run: prepare_training(spark, valid_with_flags(spark, root, "conn_train"), run, preset=preset))
 
 
 def prepare_stage(spark: SparkSession, root: str, preset: Preset = PREPARED) -> str:
     """Feature tables for train, val and test, fitted encoder state and run metadata."""
 
     def build(run: str) -> None:
-        prepare_tables(spark, valid_with_flags(spark, root, "conn_train"), valid_with_flags(spark, root, "conn_test"), run, preset=preset)
+        training = training_stage(spark, root, preset)
+        encoder = FeatureEncoder.load(spark, f"{training}/encoder")
+        encoder.save(spark, f"{run}/encoder")
+        write_run_metadata(spark, f"{run}/metadata")
+        for name in TRAINING_SPLITS:
+            spark.read.parquet(f"{training}/features/split={name}").write.parquet(f"{run}/features/split={name}")
+        prepare_test(valid_with_flags(spark, root, "conn_test"), encoder, run, preset=preset)
 
     return _run_stage(spark, _stage(spark, root, "prepare", preset), build)
 
@@ -147,7 +164,8 @@ def prepare_logs(spark: SparkSession, lines: DataFrame, run: str, test_from: str
     """
     CT.quarantine_bad_lines(lines).write.parquet(f"{run}/quarantine")
     for_training = F.coalesce(F.try_element_at(F.split("file_name", "/"), F.lit(3)) < test_from, F.lit(False))
-    prepare_tables(spark, valid_log_records(lines.where(for_training)), valid_log_records(lines.where(~for_training)), run, key="line_id")
+    encoder = prepare_training(spark, valid_log_records(lines.where(for_training)), run, key="line_id")
+    prepare_test(valid_log_records(lines.where(~for_training)), encoder, run, key="line_id")
     return spark.read.parquet(f"{run}/features").select("line_id", "split", "family", "features")
 
 
@@ -172,7 +190,7 @@ def _scores_from_prepared(rows: DataFrame, block_size: int | None = None) -> Dat
 
 
 def select_stage(spark: SparkSession, root: str) -> str:
-    prep = prepare_stage(spark, root)
+    prep = training_stage(spark, root)
 
     def build(run: str) -> None:
         rows = spark.read.parquet(f"{prep}/features")
@@ -231,7 +249,7 @@ def fit_prepared(train: DataFrame, encoder: FeatureEncoder, params: FR.ForestPar
 def train_stage(spark: SparkSession, root: str, params: FR.ForestParams | None = None, preset: Preset = PREPARED) -> str:
     """The forest that all jobs share, with its validation report and importances."""
     params = params or FR.ForestParams()
-    prep = prepare_stage(spark, root, preset)
+    prep = training_stage(spark, root, preset)
 
     def build(run: str) -> None:
         encoder = FeatureEncoder.load(spark, f"{prep}/encoder")
@@ -328,7 +346,7 @@ def compare_presets(spark: SparkSession, root: str, params: FR.ForestParams | No
     """
 
     def evaluated(preset: Preset) -> DataFrame:
-        prep = prepare_stage(spark, root, preset)
+        prep = training_stage(spark, root, preset)
         train = spark.read.parquet(f"{prep}/features").where(F.col("split") == "train")
         _run_stage(spark, _stage(spark, root, "gains", preset), lambda run: _scores_from_prepared(train, preset.gain_block).coalesce(1).write.parquet(f"{run}/feature_gains"))
         report = spark.read.parquet(f"{evaluate_stage(spark, root, params, preset)}/detection")

@@ -31,6 +31,13 @@ def test_split_rows_follow_the_table(spark, captures):
     assert model.split_rows(spark, str(captures)).count() == 2 * n
 
 
+def test_training_leaves_the_test_capture_alone(spark, captures):
+    """The test capture is made unreadable for this test."""
+    (captures / "conn_test.parquet" / "part-0.parquet").write_text("not a table")
+    run = jobs.train_stage(spark, str(captures), FR.ForestParams(num_trees=2, max_depth=3))
+    assert spark.read.parquet(f"{run}/validation_report").count()
+
+
 def test_any_forest_parameter_changes_the_key():
     keys = {FR.ForestParams(**p).key() for p in ({}, {"seed": 1}, {"min_instances_per_node": 9}, {"num_trees": 3}, {"max_bins": 32})}
     assert len(keys) == 5 and FR.ForestParams().key() == FR.ForestParams().key()
