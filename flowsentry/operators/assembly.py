@@ -83,12 +83,11 @@ class FeatureEncoder:
         that were scaled by a range of their own.
         """
         n = len(self.numeric)
-        minmax = F.slice(features, n + 1, n)
+        scaled = [F.get(features, F.lit(i)) for i in range(2 * n)]
         if training_range is not None:
-            minmax = F.coalesce(training_range, minmax)
-        fill = F.array(*[F.lit(v).cast("double") for v in self.fill_values()])
-        return F.concat(F.zip_with(F.concat(F.slice(features, 1, n), minmax), fill, lambda x, m: F.coalesce(x, m)),
-                        F.slice(features, 2 * n + 1, self.vocab.size()))
+            scaled[n:] = [F.when(training_range.isNull(), v).otherwise(F.get(training_range, F.lit(i))) for i, v in enumerate(scaled[n:])]
+        filled = [v if m is None else F.coalesce(v, F.lit(m)) for v, m in zip(scaled, self.fill_values())]
+        return F.concat(F.array(*filled), F.slice(features, 2 * n + 1, self.vocab.size()))
 
     # Persistence: small tables written next to the model, read back with Spark.
     def save(self, spark: SparkSession, path: str) -> None:

@@ -291,7 +291,7 @@ def top_k_features(spark: SparkSession, root: str) -> DataFrame:
     top = G.top_k(feature_scores(spark, root), "combined_score", TOP_K).select("rank", "feature", "combined_score")
     top.orderBy("rank").coalesce(1).write.mode("overwrite").parquet(f"{folder}/selected_features")
     chosen = [r["feature"] for r in spark.read.parquet(f"{folder}/selected_features").orderBy("rank").collect()]
-    prepared = J.prepare_stage(spark, root)
+    prepared = J.training_stage(spark, root)
     names = [r["feature"] for r in spark.read.parquet(f"{prepared}/encoder/feature_order").orderBy("position").collect()]
     rows = spark.read.parquet(f"{prepared}/features").where(F.col("split").isin("train", "val"))
     reduced = COL.selected_from_array(rows, names, chosen, keep=["record_id", "split", "family"])

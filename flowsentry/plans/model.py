@@ -22,7 +22,7 @@ DEFAULT_PARAMS = FR.ForestParams()
 
 def split_rows(spark: SparkSession, root: str) -> DataFrame:
     """The prepared train and validation rows."""
-    return spark.read.parquet(f"{J.prepare_stage(spark, root)}/features").where(F.col("split").isin("train", "val"))
+    return spark.read.parquet(f"{J.training_stage(spark, root)}/features").where(F.col("split").isin("train", "val"))
 
 
 def trained_detector(spark: SparkSession, root: str, params: FR.ForestParams | None = None) -> FR.DetectorModel:
@@ -64,7 +64,7 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def save_load_model(spark: SparkSession, root: str) -> DataFrame:
     """Predictions before saving and after reloading the model in a new session, side by side."""
-    encoder = FeatureEncoder.load(spark, f"{J.prepare_stage(spark, root)}/encoder")
+    encoder = FeatureEncoder.load(spark, f"{J.training_stage(spark, root)}/encoder")
     model = J.fit_prepared(split_rows(spark, root).where(F.col("split") == "train"), encoder, DEFAULT_PARAMS)
     folder = W.new_run_folder(W.workspace_for(spark, root) + "/saved_models")
     model.save(spark, folder)
@@ -77,7 +77,7 @@ def save_load_model(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_bag_accuracy(spark: SparkSession, root: str, params: FR.ForestParams | None = None) -> DataFrame:
     """Accuracy of each train row voted on by the bagged trees that did not draw it."""
-    encoder = FeatureEncoder.load(spark, f"{J.prepare_stage(spark, root)}/encoder")
+    encoder = FeatureEncoder.load(spark, f"{J.training_stage(spark, root)}/encoder")
     train = split_rows(spark, root).where(F.col("split") == "train")
     # Copies of a record are equal: they are counted and numbered, which doesn't depend on files or partitions.
     copies = train.groupBy("record_id", "family").agg(F.first("features").alias("features"), F.first("training_range").alias("training_range"), F.count(F.lit(1)).alias("_n"))
