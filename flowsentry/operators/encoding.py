@@ -3,9 +3,8 @@
 The vocabulary holds every distinct value of each categorical column in
 code-point order (exact values: case, blanks and Unicode form count), then
 one category for missing values when the fit rows had any.  No category is
-dropped.  Encoding is a projection over literal arrays: one higher-order
-``transform`` per column, so the plan stays narrow however large the
-vocabulary is.
+dropped.  Encoding is a projection over literal arrays, one expression per
+column, so the plan stays narrow however large the vocabulary is.
 """
 
 from __future__ import annotations
@@ -77,22 +76,22 @@ def fit_vocabulary(df: DataFrame, columns: list[str]) -> Vocabulary:
     return Vocabulary.from_rows(rows, columns)
 
 
-def _indicator(value: Column):
-    def f(x: Column) -> Column:
-        return F.when(x.eqNullSafe(value), F.lit(1.0)).otherwise(F.lit(0.0))
-    return f
+def _one_hot(value: Column, categories: list[str | None]) -> Column:
+    """One category's 1.0 among 0.0s; 0.0s alone for a value that ``categories`` lacks.
+
+    It is cut out of a constant array whose only 1.0 is in the middle, which
+    stays in generated code, unlike a function applied to every category.
+    """
+    n = len(categories)
+    missing = categories.index(None) + 1 if None in categories else 0
+    place = F.coalesce(F.array_position(F.array(*[F.lit(v).cast("string") for v in categories]), value), F.lit(missing)).cast("int")
+    zeros = lambda k: F.array_repeat(F.lit(0.0), k)
+    return F.slice(F.concat(zeros(n - 1), F.array(F.lit(1.0)), zeros(n)), F.lit(n + 1) - place, F.lit(n))
 
 
 def one_hot_array(vocab: Vocabulary) -> Column:
     """Array of 0.0/1.0, one element per category in position order."""
-    parts = []
-    for c in vocab.columns:
-        cats = vocab.categories[c]
-        if not cats:
-            continue
-        lits = F.array(*[F.lit(v).cast("string") for v in cats])
-        value = F.col(c).cast("string")
-        parts.append(F.transform(lits, _indicator(value)))
+    parts = [_one_hot(F.col(c).cast("string"), vocab.categories[c]) for c in vocab.columns if vocab.categories[c]]
     if not parts:
         return F.array().cast("array<double>")
     return F.concat(*parts) if len(parts) > 1 else parts[0]

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from flowsentry.operators import encoding
 from flowsentry.operators import gain as G
 from flowsentry.operators import scaling as SC
 from flowsentry.operators.selector import FeatureSelector
@@ -98,3 +99,10 @@ def test_gain_laws(spark, sf_small):
     blocked = {r.feature: r.information_gain_blocked for r in FT.information_gain_blocked(spark, sf_small).collect()}
     for name, r in scores.items():
         assert blocked[name] >= r.information_gain - 1e-9
+
+
+def test_one_hot_of_known_unknown_and_missing_values(spark):
+    rows = spark.createDataFrame([(1, "b"), (2, "c"), (3, None), (4, "B")], "id int, x string").orderBy("id")
+    encoded = lambda *categories: [r[0] for r in rows.select(encoding.one_hot_array(encoding.Vocabulary(["x"], {"x": list(categories)}))).collect()]
+    assert encoded("a", "b", None) == [[0.0, 1.0, 0.0], [0.0] * 3, [0.0, 0.0, 1.0], [0.0] * 3]
+    assert encoded("b") == [[1.0], [0.0], [0.0], [0.0]]
