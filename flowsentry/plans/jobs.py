@@ -135,14 +135,14 @@ def prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_feature_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The prepared tables as CSV files, one folder a split, read back from those files."""
+    """The prepared tables as gzipped CSV files, one folder a split, read back from those files."""
     prepared = prepare_stage(spark, root)
     names = FeatureEncoder.load(spark, f"{prepared}/encoder").feature_names()
     splits = ("train", "val", "test")
 
     def build(run: str) -> None:
         for split in splits:
-            write_feature_csv(spark, f"{prepared}/features", names, split, f"{run}/{split}")
+            write_feature_csv(spark, f"{prepared}/features", names, split, f"{run}/{split}", compression="gzip")
 
     run = _run_stage(spark, _stage(spark, root, "feature_csv", PREPARED), build)
     parts = [read_feature_csv(spark, f"{run}/{split}", len(names)).withColumn("split", F.lit(split)) for split in splits]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import glob
+import gzip
 import math
 
+from flowsentry.operators.assembly import FeatureEncoder
 from flowsentry.plans import jobs
 from flowsentry.sources.feature_csv import read_feature_csv, write_feature_csv
 
@@ -34,3 +36,14 @@ def test_exported_tables_equal_prepared_ones(spark, sf_tiny):
     for split in ("train", "val", "test"):
         rows = [r for r in exported if r.split == split]
         assert rows and plain(rows, "attack") == plain([r for r in prepared if r.split == split], "family")
+
+
+def test_exported_files_are_small_and_open_with_common_tools(spark, sf_tiny):
+    jobs.export_feature_csv(spark, sf_tiny)
+    run = jobs.W.committed_run(spark, jobs._stage(spark, sf_tiny, "feature_csv", jobs.PREPARED))
+    names = FeatureEncoder.load(spark, f"{jobs.prepare_stage(spark, sf_tiny)}/encoder").feature_names()
+    files = glob.glob(f"{run.removeprefix('file:')}/test/*.csv.gz")
+    assert files
+    for file in files:
+        with gzip.open(file, "rt", newline="") as lines:
+            assert next(csv.reader(lines)) == ["record_id", "attack", *names]
