@@ -272,8 +272,9 @@ def compare_with_deployed(spark: SparkSession, root: str) -> DataFrame:
     pairs = D.evaluation_pairs(spark, root, version=None).select("record_id", "model_version", "actual", "predicted")
     pairs = pairs.join(read_table(spark, root, "conn_train").select("record_id").distinct(), "record_id", "left_anti")
     model = FR.DetectorModel.load(spark, f"{J.train_stage(spark, root)}/model")
-    test = spark.read.parquet(f"{J.prepare_stage(spark, root)}/features").where(F.col("split") == "test").dropDuplicates(["record_id"])
-    forest = J.score_prepared(model, test).select("record_id", R.threshold_class(F.col("probs"), model.classes).alias("forest"))
+    # Copies of a record get the same class, so they are dropped once only the class is left of them.
+    forest = (model.predict(valid_with_flags(spark, root, "conn_test"))
+              .select("record_id", R.threshold_class(F.col("probs"), model.classes).alias("forest")).dropDuplicates(["record_id"]))
     deployed, own = F.col("predicted") == F.col("actual"), F.col("forest") == F.col("actual")
     return (pairs.join(forest, "record_id").groupBy("model_version", "actual")
             .agg(F.count(F.lit(1)).alias("pairs"), F.count_if(deployed).alias("deployed_correct"), F.count_if(own).alias("forest_correct"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.operators import filtering as FIL
 from flowsentry.operators import forest as FR
-from flowsentry.plans import detector, jobs, model
+from flowsentry.plans import detector, jobs, model, monitoring, traffic
 from flowsentry.sources.tables import read_table
 from flowsentry.streaming import jobs as streams
 
@@ -38,6 +38,19 @@ def test_training_leaves_the_test_capture_alone(spark, captures):
     assert spark.read.parquet(f"{run}/validation_report").count()
 
 
+def test_comparison_with_deployed_versions_writes_no_test_features(spark, captures, sf_tiny):
+    shutil.copyfile(f"{sf_tiny}/detector_scores.parquet", captures / "detector_scores.parquet")
+    monitoring.compare_with_deployed(spark, str(captures)).collect()
+    assert jobs.W.committed_run(spark, jobs._stage(spark, str(captures), "prepare", jobs.PREPARED)) is None
+
+
+def test_records_and_their_stored_features_score_alike(spark, sf_tiny):
+    forest = model.trained_detector(spark, sf_tiny)
+    rows = lambda df: sorted(tuple(r) for r in df.select("record_id", "probs").collect())
+    stored = spark.read.parquet(f"{jobs.prepare_stage(spark, sf_tiny)}/features").where("split = 'test'")
+    assert rows(forest.predict(traffic.valid_with_flags(spark, sf_tiny, "conn_test"))) == rows(jobs.score_prepared(forest, stored))
+
+
 def test_any_forest_parameter_changes_the_key():
     keys = {FR.ForestParams(**p).key() for p in ({}, {"seed": 1}, {"min_instances_per_node": 9}, {"num_trees": 3}, {"max_bins": 32})}
     assert len(keys) == 5 and FR.ForestParams().key() == FR.ForestParams().key()
