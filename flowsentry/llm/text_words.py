@@ -94,17 +94,19 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def pieces(column: pa.Array, fold_case: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(number of the first text, bytes, offsets) for pieces of whole texts.
 
-    With ``fold_case`` all letters become small, not only A-Z.
+    With ``fold_case`` all letters become small, not only A-Z.  Nulls and
+    letters are changed piece by piece, so that a large column isn't held twice.
     """
     if not len(column):
         return
-    if fold_case:
-        column = pc.utf8_lower(column)
-    data, offsets = utf8(column)
+    column = column.cast(pa.large_string())
+    ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     at = 0
     while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
-        yield at, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + PIECE_BYTES, side="right")) - 1)
+        piece = column.slice(at, end - at)
+        data, offsets = utf8(pc.utf8_lower(piece) if fold_case else piece)
+        yield at, data[offsets[0]:offsets[-1]], offsets - offsets[0]
         at = end
 
 
