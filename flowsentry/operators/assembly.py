@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowsentry import schema as S
 from flowsentry.operators import encoding as ENC
 from flowsentry.operators import scaling as SC
+from flowsentry.session import split_long_methods
 
 
 @dataclass
@@ -57,6 +58,7 @@ class FeatureEncoder:
         scale a test set by its own range); ``fill`` replaces missing numeric
         inputs by the training median first.
         """
+        split_long_methods(df.sparkSession)
         vals = self.values(df, fill)
         mm = self.stats if minmax is None else minmax
         z = SC.zscore_columns(df, self.stats, values=vals)

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "spark.flowsentry.workspace"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+METHOD_LIMIT_CONF = "spark.sql.codegen.hugeMethodLimit"
+#: Bytes of code up to which HotSpot compiles a method.
+COMPILED_METHOD_BYTES = 8000
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -35,6 +38,17 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def split_long_methods(spark: SparkSession) -> None:
+    """Have Spark split generated code that HotSpot would leave uncompiled.
+
+    Whole-stage code puts all expressions of a projection into one method.
+    With a hundred features that is too long to be compiled, and interpreting
+    it takes several times as long.  A limit that the session sets stays.
+    """
+    if _conf(spark, METHOD_LIMIT_CONF) is None:
+        spark.conf.set(METHOD_LIMIT_CONF, COMPILED_METHOD_BYTES)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set up for local sessions that lack one."""
     root = _conf(spark, CHECKPOINT_CONF)

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from flowsentry.operators.assembly import FeatureEncoder
 from flowsentry.plans import jobs as J
 from flowsentry.plans import model as MD
 from flowsentry.plans import splits as SP
@@ -92,3 +93,15 @@ def test_all_importances_sum_to_one(spark, sf_small):
     imp = MD.trained_detector(spark, sf_small).importances()
     assert abs(sum(v for _, v in imp) - 1.0) < 1e-9
     assert len(imp) == len({n for n, _ in imp})
+
+
+def test_encoding_runs_in_methods_that_get_compiled(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    for chosen, expected in ((None, "8000"), ("20000", "20000")):
+        session = spark.newSession()
+        if chosen:
+            session.conf.set(limit, chosen)
+        rows = session.createDataFrame([(1.0, "tcp"), (3.0, "udp")], "duration double, protocol_type string")
+        encoder = FeatureEncoder.fit(rows, ["duration"], ["protocol_type"])
+        assert sorted(r.features for r in rows.select(encoder.array(rows).alias("features")).collect()) == [[-1.0, 0.0, 1.0, 0.0], [1.0, 1.0, 0.0, 1.0]]
+        assert session.conf.get(limit) == expected
