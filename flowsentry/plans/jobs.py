@@ -236,6 +236,7 @@ def sampled_feature_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def with_vectors(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     """Prepared rows with ``_vec``, the vector that the forest takes."""
+    W.split_long_methods(rows.sparkSession)
     return rows.withColumn("_vec", array_to_vector(encoder.model_features(F.col("features"), F.col("training_range"))))
 
 
