@@ -112,8 +112,8 @@ def common_shingles(docs: DataFrame, tables: Tables) -> tuple[np.ndarray, np.nda
                 new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
                 yield pa.record_batch({"shingle": _signed(pairs[new, 0].copy()), "low": _signed(pairs[new, 1].copy())})
 
-    found = (docs.mapInArrow(candidates, "shingle long, low long").distinct()
-             .groupBy("shingle").count().where(F.col("count") >= least).toPandas())
+    found = tables.stored(docs.mapInArrow(candidates, "shingle long, low long").distinct()
+                          .groupBy("shingle").count().where(F.col("count") >= least), "common-shingles").toPandas()
     hashes = found["shingle"].to_numpy(np.int64).view(np.uint64)
     weights = np.log(texts / found["count"].to_numpy(float)) / max(math.log(1 / COMMON_SHARE), 1e-9)
     order = np.argsort(hashes)

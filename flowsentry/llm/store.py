@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,26 @@ from flowsentry.session import checkpoint_root
 from flowsentry.sources.tables import table_path
 
 
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Texts are worked on in pieces far smaller than this.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run in the block hand rows to Python in batches of a few megabytes.
+
+    Spark and its Python workers each hold a task's batch, and keep the memory
+    of the largest one.  By default that is ten thousand whole texts.
+    """
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    spark.conf.set(BATCH_BYTES_CONF, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_CONF, before)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing uses yet, in the session's shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/flowsentry-llm/{name}-{uuid.uuid4().hex}"
@@ -22,7 +44,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     an executor is lost.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -42,7 +65,8 @@ class Tables:
         """As the function ``stored``, until the end of the block."""
         path = new_folder(self.spark, name)
         self.paths.append(path)
-        df.write.parquet(path)
+        with small_batches(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *error) -> None:

@@ -32,7 +32,7 @@ from flowsentry.llm.store import new_folder, read, stored
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 END_ID = 1
-#: A worker remembers the ids of so many words at most.
+#: A task remembers the ids of so many words at most.
 WORDS_KEPT = 1_000_000
 #: Texts whose new words are encoded together.
 TEXTS_ENCODED = 64
@@ -159,6 +159,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
                     writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
+            encoder.known.clear()  # The worker goes on to other tasks, which need the memory.
             yield pa.record_batch([pa.array([writer.path.rsplit("/", 1)[1]]), pa.array([first], pa.int64()), pa.array([len(writer.doc_ids)], pa.int64()), pa.array([writer.tokens], pa.int64())],
                                   names=["file", "first_id", "documents", "tokens"])
 
