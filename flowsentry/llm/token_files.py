@@ -14,6 +14,7 @@ of the attempt that succeeded, so lost executors leave no half-read file.
 from __future__ import annotations
 
 import os
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,6 +37,14 @@ END_ID = 1
 WORDS_KEPT = 1_000_000
 #: Texts whose new words are encoded together.
 TEXTS_ENCODED = 64
+#: Marks that often follow a word.  An apostrophe isn't one, as it can begin a part such as 's.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+@lru_cache(maxsize=1 << 16)
+def _stays_letter(letter: str) -> bool:
+    """Whether a letter ends in a letter after normalizing; some become a letter and an accent, which joins the marks after it."""
+    return unicodedata.normalize("NFC", letter.lower())[-1].isalpha()
 
 
 class WordEncoder:
@@ -53,10 +62,19 @@ class WordEncoder:
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[n for token, n in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        parts = self.tokenizer.pre_tokenizer
+        self.marks = MARKS if parts and len(parts.pre_tokenize_str("a.")) == 2 else ""
         self.known: dict[str, bytes] = {}
 
     def _learn(self, new: set[str]) -> None:
-        """Remember new words; those of letters alone are encoded as one text, as each ends with one marked id."""
+        """Remember new words; where the tokenizer parts letters from the marks after them, each is encoded by itself."""
+        stems = {word: stem for word in new if (stem := word.rstrip(self.marks)) != word and stem.isalpha() and _stays_letter(stem[-1])}
+        marks = {word[len(stem):] for word, stem in stems.items()}
+        self._encode_new(new.difference(stems).union(stems.values(), marks).difference(self.known))
+        self.known.update((word, self.known[stem] + self.known[word[len(stem):]]) for word, stem in stems.items())
+
+    def _encode_new(self, new: set[str]) -> None:
+        """Encode words one by one, but those of letters alone as one text, as each ends with one marked id."""
         letters = [word for word in new if word.isalpha()]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, dtype=self.dtype)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
