@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,7 @@ from flowsentry.llm.components import components
 from flowsentry.llm.store import Tables, read, stored
 from flowsentry.llm.text_words import hash_words, mix, pieces, shingles
 from flowsentry.llm.weighted_sampling import WeightedSampler
+from flowsentry.session import lineage_cut
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -79,6 +81,34 @@ def _shingle_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch({"kind": pa.array(np.zeros(len(used), np.int32)), "key": used, "n": counters[used]})
 
 
+def _distinct_pairs(lows: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of the two columns, in order."""
+    order = np.lexsort((held, lows))
+    lows, held = lows[order], held[order]
+    new = np.ones(len(lows), dtype=bool)
+    new[1:] = (lows[1:] != lows[:-1]) | (held[1:] != held[:-1])
+    return lows[new], held[new]
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (shingle, n): for how many values of ``low`` rows (low, shingles), sorted by ``low``, hold a shingle."""
+    open_lows, open_held = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in chain(batches, [None]):
+        if batch is None:
+            done = open_held
+        elif batch.num_rows:
+            column = batch.column("shingles")
+            lows = np.repeat(batch.column("low").to_numpy(), column.value_lengths().to_numpy())
+            lows, held = _distinct_pairs(np.append(open_lows, lows), np.append(open_held, column.flatten().to_numpy()))
+            # Later rows may go on with the last value.
+            last = np.searchsorted(lows, lows[-1])
+            done, open_lows, open_held = held[:last], lows[last:], held[last:]
+        else:
+            continue
+        shingle, n = np.unique(done, return_counts=True)
+        yield pa.record_batch({"shingle": shingle, "n": n})
+
+
 def common_shingles(docs: DataFrame, tables: Tables) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of common shingles and their weights between 0.05 and 1.
 
@@ -100,20 +130,15 @@ def common_shingles(docs: DataFrame, tables: Tables) -> tuple[np.ndarray, np.nda
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in _texts(batches):
-            rows = []
-            for t in parts:
-                if len(t):
-                    kept = t[shared.value[(t >> np.uint64(47)).view(np.int64)]]
-                    rows.append(np.stack([kept, np.full(len(kept), t.min())], axis=1))
-            if rows:
-                pairs = np.concatenate(rows)
-                pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-                new = np.ones(len(pairs), dtype=bool)
-                new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
-                yield pa.record_batch({"shingle": _signed(pairs[new, 0].copy()), "low": _signed(pairs[new, 1].copy())})
-
-    found = tables.stored(docs.mapInArrow(candidates, "shingle long, low long").distinct()
-                          .groupBy("shingle").count().where(F.col("count") >= least), "common-shingles").toPandas()
+            kept = [(t.min(), t[shared.value[(t >> np.uint64(47)).view(np.int64)]]) for t in parts if len(t)]
+            if any(len(t) for _, t in kept):
+                lows, held = _distinct_pairs(np.repeat(np.array([low for low, _ in kept], np.uint64), [len(t) for _, t in kept]), np.concatenate([t for _, t in kept]))
+                first = np.flatnonzero(np.append(True, lows[1:] != lows[:-1]))
+                yield pa.record_batch({"low": _signed(lows[first]), "shingles": pa.ListArray.from_arrays(np.append(first, len(lows)).astype(np.int32), _signed(held))})
+
+    texts_by_low = docs.mapInArrow(candidates, "low long, shingles array<long>").repartition("low").sortWithinPartitions("low")
+    found = tables.stored(texts_by_low.mapInArrow(_count_shingles, "shingle long, n long")
+                          .groupBy("shingle").agg(F.sum("n").alias("count")).where(F.col("count") >= least), "common-shingles").toPandas()
     hashes = found["shingle"].to_numpy(np.int64).view(np.uint64)
     weights = np.log(texts / found["count"].to_numpy(float)) / max(math.log(1 / COMMON_SHARE), 1e-9)
     order = np.argsort(hashes)
@@ -390,7 +415,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     kept, whether they share a doc_id, differ in it or have none.  Null, empty
     and blank texts are alike to nothing and all stay.
     """
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    # Spark can delete a checkpoint once nothing refers to it, so these texts needn't outlive the result.
+    numbered = lineage_cut(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
     classes = near_duplicates(numbered.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number"), "class_id")
     ids = numbered.select("number", F.col("row.doc_id").cast("long").alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")).alias("first")
