@@ -91,6 +91,21 @@ class FeatureEncoder:
         filled = [v if m is None else F.coalesce(v, F.lit(m)) for v, m in zip(scaled, self.fill_values())]
         return F.concat(F.array(*filled), F.slice(features, 2 * n + 1, self.vocab.size()))
 
+    def packed(self, features: Column) -> Column:
+        """A stored feature array with the place of the 1.0 for each one-hot block, so that its size doesn't grow with the vocabulary."""
+        start, places = 2 * len(self.numeric) + 1, []
+        for size in self._block_sizes():
+            places.append(F.array_position(F.slice(features, start, size), 1.0))
+            start += size
+        return F.struct(F.slice(features, 1, 2 * len(self.numeric)).alias("scaled"), F.array(*places).cast("array<int>").alias("places"))
+
+    def unpacked(self, packed: Column) -> Column:
+        """The feature array that ``packed`` was made from."""
+        return F.concat(packed["scaled"], *(ENC.one_at(packed["places"][i], size) for i, size in enumerate(self._block_sizes())))
+
+    def _block_sizes(self) -> list[int]:
+        return [len(self.vocab.categories[c]) for c in self.vocab.columns if self.vocab.categories[c]]
+
     # Persistence: small tables written next to the model, read back with Spark.
     def save(self, spark: SparkSession, path: str) -> None:
         SC.stats_as_dataframe(spark, self.stats).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")

@@ -76,17 +76,21 @@ def fit_vocabulary(df: DataFrame, columns: list[str]) -> Vocabulary:
     return Vocabulary.from_rows(rows, columns)
 
 
-def _one_hot(value: Column, categories: list[str | None]) -> Column:
-    """One category's 1.0 among 0.0s; 0.0s alone for a value that ``categories`` lacks.
+def one_at(place: Column, n: int) -> Column:
+    """An array of ``n`` zeros with 1.0 at ``place``, counted from 1; zeros alone for place 0.
 
     It is cut out of a constant array whose only 1.0 is in the middle, which
     stays in generated code, unlike a function applied to every category.
     """
-    n = len(categories)
-    missing = categories.index(None) + 1 if None in categories else 0
-    place = F.coalesce(F.array_position(F.array(*[F.lit(v).cast("string") for v in categories]), value), F.lit(missing)).cast("int")
     zeros = lambda k: F.array_repeat(F.lit(0.0), k)
-    return F.slice(F.concat(zeros(n - 1), F.array(F.lit(1.0)), zeros(n)), F.lit(n + 1) - place, F.lit(n))
+    return F.slice(F.concat(zeros(n - 1), F.array(F.lit(1.0)), zeros(n)), F.lit(n + 1) - place.cast("int"), F.lit(n))
+
+
+def _one_hot(value: Column, categories: list[str | None]) -> Column:
+    """One category's 1.0 among 0.0s; 0.0s alone for a value that ``categories`` lacks."""
+    missing = categories.index(None) + 1 if None in categories else 0
+    place = F.coalesce(F.array_position(F.array(*[F.lit(v).cast("string") for v in categories]), value), F.lit(missing))
+    return one_at(place, len(categories))
 
 
 def one_hot_array(vocab: Vocabulary) -> Column:

@@ -241,9 +241,13 @@ def with_vectors(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
 
 
 def fit_prepared(train: DataFrame, encoder: FeatureEncoder, params: FR.ForestParams) -> FR.DetectorModel:
-    """The weighted forest of prepared training rows."""
+    """The weighted forest of prepared training rows.
+
+    Rows are sorted in packed form, as a task holds those that it sorts.
+    """
     classes = sorted(r["family"] for r in train.select("family").distinct().collect())
-    data = with_vectors(FR.spread(FR.training_weights(train)), encoder).select("_vec", FR.label_index(classes).alias("_label"), "_weight")
+    ordered = FR.spread(FR.training_weights(train.withColumn("features", encoder.packed(F.col("features")))))
+    data = with_vectors(ordered.withColumn("features", encoder.unpacked(F.col("features"))), encoder).select("_vec", FR.label_index(classes).alias("_label"), "_weight")
     return FR.DetectorModel(encoder, classes, params.estimator().fit(data))
 
 

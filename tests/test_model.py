@@ -8,7 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from flowsentry.operators import forest as FR
 from flowsentry.operators.assembly import FeatureEncoder
+from flowsentry.operators.encoding import Vocabulary
+from flowsentry.operators.scaling import NumericStats
 from flowsentry.plans import jobs as J
 from flowsentry.plans import model as MD
 from flowsentry.plans import splits as SP
@@ -46,6 +49,22 @@ def test_reloaded_model_predicts_identically(spark, sf_small):
     assert rows and all(r.predicted_saved == r.predicted_reloaded for r in rows)
 
 
+def test_rows_sorted_for_training_do_not_widen_with_the_vocabulary(spark, monkeypatch):
+    """Made-up prepared rows with 300 services, one missing value and one service that the vocabulary lacks."""
+    services = [f"s{i:03}" for i in range(300)]
+    stats = NumericStats(["x"], [300], [0.0], [1.0], [0.0], [300.0])
+    encoder = FeatureEncoder(["x"], stats, Vocabulary(["flag", "service"], {"flag": ["SF", None], "service": services}), {"x": 1.0})
+    rows = [(i, "DoS" if i % 2 else "Normal", [None if i == 5 else float(i), i / 300, 1.0, 0.0, *(float(k == i and i != 7) for k in range(300))], None) for i in range(300)]
+    train = spark.createDataFrame(rows, "record_id long, family string, features array<double>, training_range array<double>")
+    back = train.select("record_id", encoder.packed(F.col("features")).alias("p")).select("record_id", encoder.unpacked(F.col("p")).alias("features"))
+    assert {r.record_id: r.features for r in back.collect()} == {r[0]: r[2] for r in rows}
+    sorted_rows, spread = [], FR.spread
+    monkeypatch.setattr(FR, "spread", lambda df, *ids: sorted_rows.append(df) or spread(df, *ids))
+    model = J.fit_prepared(train, encoder, FR.ForestParams(num_trees=1, max_depth=2))
+    assert model.forest.numFeatures == 304
+    assert sorted_rows[0].select(F.max(F.length(F.to_json(F.struct("features"))))).first()[0] < 100
+
+
 def test_importances(spark, sf_small):
     rows = MD.forest_feature_importance(spark, sf_small).orderBy("rank").collect()
     assert [r.rank for r in rows] == list(range(1, 21))
